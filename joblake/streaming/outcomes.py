@@ -1,0 +1,122 @@
+"""Incremental outcome resolution for landed attempts arriving as a stream.
+
+In batch, the outcome of a request is a window over all its attempts.  In a
+stream the attempts of one request can arrive in different micro-batches,
+late, and out of order, so the outcome is kept as per-request state
+(``applyInPandasWithState`` keyed by ``(run_id, request_id)``):
+
+* an outcome is *final* once it cannot change: a success at attempt ``k``
+  after attempts ``1..k-1`` have all been seen (they failed), or failures
+  at every allowed attempt;
+* a final outcome is emitted exactly once; later copies or retries of the
+  request are ignored;
+* failed attempts are emitted once each as they arrive, for quarantine.
+
+State is checkpointed with the query, so a restart resumes where the last
+committed micro-batch ended: nothing is lost or emitted twice.  After
+emission only a flag and the seen attempts stay in state; the body of a
+pending success is held only until its outcome is final.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from joblake.sources import landed as L
+
+OUTPUT = T.StructType([
+    T.StructField("kind", T.StringType()),  # "outcome" or "failed_attempt"
+    T.StructField("run_id", T.StringType()),
+    T.StructField("request_id", T.StringType()),
+    T.StructField("endpoint", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("page", T.IntegerType()),
+    T.StructField("is_probe", T.BooleanType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("status_code", T.IntegerType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+    T.StructField("succeeded", T.BooleanType()),
+])
+
+STATE = T.StructType([
+    T.StructField("emitted", T.BooleanType()),
+    T.StructField("seen", T.StringType()),
+    T.StructField("ok_attempt", T.IntegerType()),
+    T.StructField("ok_status", T.IntegerType()),
+    T.StructField("ok_fetched_at", T.TimestampType()),
+    T.StructField("ok_body", T.StringType()),
+    T.StructField("fail_attempt", T.IntegerType()),
+    T.StructField("fail_status", T.IntegerType()),
+    T.StructField("fail_fetched_at", T.TimestampType()),
+    T.StructField("fail_body", T.StringType()),
+    T.StructField("endpoint", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("page", T.IntegerType()),
+    T.StructField("is_probe", T.BooleanType()),
+])
+
+_COLUMNS = [f.name for f in OUTPUT.fields]
+
+
+def _none(v):
+    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
+
+
+def _resolve(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    run_id, request_id = key
+    if state.exists:
+        (emitted, seen_text, ok_a, ok_s, ok_t, ok_b, f_a, f_s, f_t, f_b, endpoint, category, page, probe) = state.get
+    else:
+        emitted, seen_text = False, ""
+        ok_a = ok_s = ok_t = ok_b = f_a = f_s = f_t = f_b = None
+        endpoint = category = page = probe = None
+    seen = {int(a) for a in seen_text.split(",") if a}
+    out = []
+    for pdf in batches:
+        for row in pdf.itertuples(index=False):
+            attempt = int(row.attempt)
+            if attempt < 1 or attempt > L.MAX_ATTEMPTS or attempt in seen:
+                continue
+            seen.add(attempt)
+            endpoint, category, page, probe = row.endpoint, _none(row.category), _none(row.page), row.is_probe
+            status = _none(row.status_code)
+            success = status is not None and 200 <= int(status) <= 399
+            if success:
+                if ok_a is None or attempt < ok_a:
+                    ok_a, ok_s, ok_t, ok_b = attempt, int(status), row.fetched_at, _none(row.body)
+            else:
+                out.append(("failed_attempt", run_id, request_id, endpoint, category, page, probe,
+                            attempt, status, row.fetched_at, _none(row.body), False))
+                if f_a is None or attempt > f_a:
+                    f_a, f_s, f_t, f_b = attempt, status, row.fetched_at, _none(row.body)
+    if not emitted:
+        if ok_a is not None and all(a in seen for a in range(1, ok_a)):
+            out.append(("outcome", run_id, request_id, endpoint, category, page, probe,
+                        ok_a, ok_s, ok_t, ok_b, True))
+            emitted = True
+        elif ok_a is None and all(a in seen for a in range(1, L.MAX_ATTEMPTS + 1)):
+            out.append(("outcome", run_id, request_id, endpoint, category, page, probe,
+                        f_a, f_s, f_t, f_b, False))
+            emitted = True
+        if emitted:
+            ok_b = f_b = None
+    state.update((emitted, ",".join(str(a) for a in sorted(seen)), ok_a, ok_s, ok_t, ok_b,
+                  f_a, f_s, f_t, f_b, endpoint, category, page, probe))
+    frame = pd.DataFrame(out, columns=_COLUMNS)
+    frame["page"] = frame["page"].astype("Int32")
+    frame["attempt"] = frame["attempt"].astype("Int32")
+    frame["status_code"] = frame["status_code"].astype("Int32")
+    yield frame
+
+
+def stream_outcomes(attempts: DataFrame) -> DataFrame:
+    """Final outcomes (and failed attempts) of a streaming frame of landed attempts."""
+    return attempts.groupBy("run_id", "request_id").applyInPandasWithState(
+        _resolve, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout
+    )
