@@ -3,13 +3,11 @@
 A sweep asks the board for every category in turn, page by page, and keeps
 the first copy of each posting.  Rebuilt on landed responses:
 
-1. :func:`page_flags` decides per page whether the crawler used it.  The
-   decision needs only narrow page facts (result count and the page's own
-   ``total``), so the ordered window over ``(run_id, category)`` runs on a
-   few bytes per page, never on bodies.
-2. :func:`counted_hits` joins those flags back to the page bodies on the
-   request key.  The bodies are still hash-partitioned by that key from
-   outcome resolution, so only the narrow flags move.
+1. :func:`sweep_pages` hash-partitions the landed search rows once by
+   ``(run_id, category)``; outcome resolution per request and the ordered
+   stop-rule window over the listing's pages both run on that partitioning,
+   so page bodies move through one shuffle.
+2. :func:`counted_hits` explodes the counted pages into validated hits.
 3. :func:`dedup_first_seen` keeps the first hit of every ``(run_id, uuid)``
    in arrival order ``(category_index, page, pos)``.  A posting appears in
    a handful of categories at most, so no group is large even when one
@@ -97,26 +95,41 @@ def trim_pages(landed: DataFrame, runs: DataFrame, cap: int = CAP, page_size: in
     return flagged.select("run_id", "request_id", "category", "page", "kept")
 
 
-def _sweep_page_facts(landed: DataFrame, runs: DataFrame, categories: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(pages with bodies, narrow page facts) of sweep runs' listed categories."""
-    pages = P.search_pages(landed).filter(~F.col("is_probe") & F.col("category").isNotNull())
-    facts = (
-        pages.select("run_id", "request_id", "category", "page", "n_results", "page_total")
+def sweep_pages(landed: DataFrame, runs: DataFrame, categories: DataFrame,
+                cap: int = CAP, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Successful pages of sweep runs' listed categories that the sweep counts.
+
+    The landed rows are hash-partitioned once by ``(run_id, category)``.
+    Outcome resolution (a window per request within the listing) and the
+    stop-rule window over the listing's pages both run on that partitioning,
+    so a page body is shuffled once.  A listing holds at most about
+    ``cap / page_size`` pages, so no task receives an unbounded group even
+    when one category dominates.
+    """
+    search = (
+        landed.filter((F.col("endpoint") == "search") & ~F.col("is_probe") & F.col("category").isNotNull())
         .join(runs.filter(F.col("mode") == "sweep").select("run_id"), "run_id", "left_semi")
         .join(F.broadcast(categories.select("category", "category_index")), "category")
+        .repartition("run_id", "category")
     )
-    return pages, facts
+    o = L.outcomes(search, clustered_by=("category",)).filter(F.col("succeeded"))
+    p = P.with_page_fields(L.parse_body(o))
+    stop = F.when(F.col("is_object"), stop_rule(F.col("page"), F.col("n_results"), F.col("page_total"),
+                                                  F.lit(cap), page_size))
+    earlier = (
+        Window.partitionBy("run_id", "category").orderBy("page")
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    flagged = p.withColumn(
+        "kept", F.col("is_object") & ~F.coalesce(F.bool_or(stop).over(earlier), F.lit(False))
+    )
+    return flagged.filter(F.col("kept"))
 
 
 def counted_hits(landed: DataFrame, runs: DataFrame, categories: DataFrame,
                  cap: int = CAP, page_size: int = PAGE_SIZE) -> DataFrame:
     """Validated hits of sweep runs on the pages the sweep counts, before dedup."""
-    pages, facts = _sweep_page_facts(landed, runs, categories)
-    flags = page_flags(facts, F.lit(cap), page_size).filter("kept").select(
-        "run_id", "request_id", "category_index"
-    )
-    kept_pages = pages.join(flags, ["run_id", "request_id"])
-    return P.explode_hits(kept_pages, "category_index")
+    return P.explode_hits(sweep_pages(landed, runs, categories, cap, page_size), "category_index")
 
 
 def dedup_first_seen(hits: DataFrame) -> DataFrame:

@@ -33,23 +33,29 @@ def distinct_attempts(landed: DataFrame) -> DataFrame:
     return landed.dropDuplicates(ATTEMPT_KEY)
 
 
-def outcomes(landed: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+def outcomes(landed: DataFrame, max_attempts: int = MAX_ATTEMPTS, clustered_by: tuple[str, ...] = ()) -> DataFrame:
     """One row per request: the attempt whose result the crawler kept.
 
     Adds ``succeeded`` (a success within ``max_attempts``), ``considered``
     (the row is one of attempts 1..max_attempts) and ``attempts_used``
     (distinct considered attempts).  A request with no considered attempt
     keeps one row with ``considered`` false.
+
+    ``clustered_by`` names columns that are constant within a request (such
+    as ``category``); adding them to the window key lets an input already
+    hash-partitioned by ``(run_id, <those columns>)`` be used without a
+    second shuffle.
     """
     considered = F.col("attempt").between(1, max_attempts)
     ok = considered & is_success(F.col("status_code"))
     ranked = landed.withColumns({"considered": considered, "succeeded": ok})
-    order = Window.partitionBy(*REQUEST_KEY).orderBy(
+    key = ["run_id", *clustered_by, "request_id"]
+    order = Window.partitionBy(*key).orderBy(
         F.col("considered").desc(),
         F.col("succeeded").desc(),
         F.when(F.col("succeeded"), F.col("attempt")).otherwise(-F.col("attempt")).asc(),
     )
-    whole = Window.partitionBy(*REQUEST_KEY)
+    whole = Window.partitionBy(*key)
     return (
         ranked.withColumns({
             "_rn": F.row_number().over(order),

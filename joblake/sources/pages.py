@@ -20,6 +20,18 @@ PAGE_COLUMNS = [
 ]
 
 
+def with_page_fields(parsed: DataFrame) -> DataFrame:
+    """Adds ``results``, ``n_results``, ``page_total`` and ``count_without_filters`` from ``doc``."""
+    doc = F.col("doc")
+    results = V.as_array(V.child(doc, "results"))
+    return parsed.withColumns({
+        "results": results,
+        "n_results": F.coalesce(F.size(results), F.lit(0)).cast("int"),
+        "page_total": V.whole_number(V.child(doc, "total")),
+        "count_without_filters": V.whole_number(V.child(doc, "countWithoutFilters")),
+    })
+
+
 def search_pages(landed: DataFrame) -> DataFrame:
     """One row per successful search outcome with a JSON-object body.
 
