@@ -102,8 +102,8 @@ def company_registry_current(landed: DataFrame) -> DataFrame:
     The copy from the latest fetch wins, then the greatest request id, then
     the lowest position on the page.
     """
-    c = P.company_records(landed).filter(F.col("valid"))
     item = F.col("item")
+    c = P.company_records(landed).filter(V.string_value(V.child(item, "uen")).isNotNull())
     rec = c.select(
         "fetched_at", "request_id", "pos",
         V.string_value(V.child(item, "uen")).alias("uen"),

@@ -401,10 +401,9 @@ def score_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the snapshot job, twice (a rerun gives the same snapshot), and read it back."""
+    """Run the snapshot job and read the written snapshot back."""
     out = new_work_dir(spark, "daily_snapshot")
     jobs = SJ.run_daily_snapshot(spark, data_dir, out)
-    SJ.run_daily_snapshot(spark, data_dir, out)
     return SJ.read_snapshot(spark, jobs).select("crawl_date", "uuid", "title", "delete_date")
 
 

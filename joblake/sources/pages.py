@@ -228,9 +228,10 @@ def company_records(landed: DataFrame) -> DataFrame:
 
 
 def scan_company_pages(landed: DataFrame) -> DataFrame:
+    """One row per company element; ``valid`` when its key ``uen`` is a string."""
     c = company_records(landed)
     item = F.col("item")
-    return c.select(
+    return c.withColumn("valid", V.string_value(V.child(item, "uen")).isNotNull()).select(
         "run_id",
         "request_id",
         "page",
