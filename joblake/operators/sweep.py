@@ -83,7 +83,7 @@ def trim_pages(landed: DataFrame, runs: DataFrame, cap: int = CAP, page_size: in
     The bound is the cap for sweep runs and the row limit for limited runs
     with a non-zero limit; other runs have no bound.
     """
-    pages = P.search_pages(landed).filter(~F.col("is_probe")).select(
+    pages = P.search_pages(landed, ~F.col("is_probe")).select(
         "run_id", "request_id", "category", "page", "n_results", "page_total"
     )
     r = runs.select("run_id", "mode", "row_limit")
@@ -160,7 +160,7 @@ def probe_totals(landed: DataFrame) -> DataFrame:
 
     When a listing was probed more than once, the latest successful probe counts.
     """
-    probes = P.search_pages(landed).filter(F.col("is_probe"))
+    probes = P.search_pages(landed, F.col("is_probe"))
     return probes.groupBy("run_id", "category").agg(
         F.max_by("page_total", F.struct("fetched_at", "request_id")).alias("probe_total")
     )
@@ -198,7 +198,7 @@ def plan_pages(report: DataFrame, cap: int = CAP, page_size: int = PAGE_SIZE) ->
 def missing_pages(landed: DataFrame, report: DataFrame, cap: int = CAP, page_size: int = PAGE_SIZE) -> DataFrame:
     """Planned pages without a usable response: ``failed`` if requested, else ``absent``."""
     planned = plan_pages(report, cap, page_size)
-    good = P.search_pages(landed).filter(~F.col("is_probe")).select("run_id", "category", "page").distinct()
+    good = P.search_pages(landed, ~F.col("is_probe")).select("run_id", "category", "page").distinct()
     requested = (
         L.outcomes(landed.filter((F.col("endpoint") == "search") & ~F.col("is_probe")))
         .select("run_id", "category", "page")

@@ -176,11 +176,23 @@ def scan_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed posting record checked against the posting model; rejects quarantined."""
+    """Every landed posting record checked against the posting model; rejects quarantined.
+
+    Validation runs once: all checked records are written to a work table,
+    the quarantine (rejected records with reasons and raw JSON) is cut from
+    that table, and the result is read back from it.
+    """
     landed = TB.landed_responses(spark, data_dir)
-    out = new_work_dir(spark, "quarantine")
-    SJ.write_table(P.rejected_postings(landed), os.path.join(out, "rejected_records"))
-    return P.validate_postings(landed)
+    out = new_work_dir(spark, "validate_postings")
+    checked = P.posting_records(landed).select(
+        "run_id", "request_id", "category", "page", "pos", "valid", "errors",
+        F.when(~F.col("valid"), F.to_json("item")).alias("raw"),
+    )
+    staged = os.path.join(out, "checked")
+    SJ.write_table(checked, staged)
+    table = spark.read.parquet(staged)
+    SJ.write_table(table.filter(~F.col("valid")).drop("valid"), os.path.join(out, "quarantine", "rejected_records"))
+    return table.select("run_id", "request_id", "pos", "valid", "errors")
 
 
 def validate_job_details(spark: SparkSession, data_dir: str) -> DataFrame:

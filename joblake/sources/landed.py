@@ -96,12 +96,21 @@ def parse_body(df: DataFrame) -> DataFrame:
     )
 
 
-def parsed_outcomes(landed: DataFrame, endpoint: str | None = None) -> DataFrame:
-    """Successful outcomes (optionally of one endpoint) with JSON-object bodies."""
-    if endpoint is not None:
+def parsed_outcomes(landed: DataFrame, endpoint: str | list[str] | None = None,
+                    objects_only: bool = True) -> DataFrame:
+    """Successful outcomes (optionally of one endpoint) with ``doc`` and ``is_object``.
+
+    The body is parsed *before* outcome resolution, so ``doc`` reaches the
+    filters above the window as a column.  Parsing after the window would
+    let the optimizer copy the parse into every pushed-down predicate and
+    parse each body several times.
+    """
+    if isinstance(endpoint, str):
         landed = landed.filter(F.col("endpoint") == endpoint)
-    o = outcomes(landed).filter(F.col("succeeded"))
-    return parse_body(o).filter(F.col("is_object"))
+    elif endpoint is not None:
+        landed = landed.filter(F.col("endpoint").isin(*endpoint))
+    o = outcomes(parse_body(landed)).filter(F.col("succeeded"))
+    return o.filter(F.col("is_object")) if objects_only else o
 
 
 def split_failed_responses(landed: DataFrame) -> DataFrame:

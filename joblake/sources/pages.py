@@ -8,7 +8,7 @@ use the declared models in :mod:`joblake.functions.models`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joblake.functions import models as M
@@ -32,22 +32,20 @@ def with_page_fields(parsed: DataFrame) -> DataFrame:
     })
 
 
-def search_pages(landed: DataFrame) -> DataFrame:
+def search_pages(landed: DataFrame, where: Column | None = None) -> DataFrame:
     """One row per successful search outcome with a JSON-object body.
 
-    Adds ``results`` (array of VARIANT, null when absent/null/not a list),
-    ``n_results`` (0 for an empty or missing list), ``page_total`` and
-    ``count_without_filters`` (whole numbers, else null).
+    ``where`` filters request-level columns (``is_probe``, ``category``,
+    ``run_id``) *before* outcome resolution, so rows that cannot qualify are
+    never shuffled.  Adds ``results`` (array of VARIANT, null when
+    absent/null/not a list), ``n_results`` (0 for an empty or missing list),
+    ``page_total`` and ``count_without_filters`` (whole numbers, else null).
     """
+    if where is not None:
+        landed = landed.filter(where)
     p = L.parsed_outcomes(landed, "search")
-    results = V.as_array(V.child(F.col("doc"), "results"))
-    return p.select(
-        *PAGE_COLUMNS,
-        "doc",
-        results.alias("results"),
-        F.coalesce(F.size(results), F.lit(0)).cast("int").alias("n_results"),
-        V.whole_number(V.child(F.col("doc"), "total")).alias("page_total"),
-        V.whole_number(V.child(F.col("doc"), "countWithoutFilters")).alias("count_without_filters"),
+    return with_page_fields(p).select(
+        *PAGE_COLUMNS, "doc", "results", "n_results", "page_total", "count_without_filters"
     )
 
 
@@ -93,7 +91,7 @@ def explode_hits(pages: DataFrame, *keep: str) -> DataFrame:
 
 def posting_records(landed: DataFrame) -> DataFrame:
     """Every posting element of successful non-probe search pages, validated."""
-    pages = search_pages(landed).filter(~F.col("is_probe"))
+    pages = search_pages(landed, ~F.col("is_probe"))
     return explode_hits(pages)
 
 
@@ -145,8 +143,7 @@ def preserve_extra_fields(landed: DataFrame) -> DataFrame:
 
 def detail_outcomes(landed: DataFrame) -> DataFrame:
     """Successful detail outcomes (any body), with ``doc`` and ``is_object``."""
-    o = L.outcomes(landed.filter(F.col("endpoint") == "detail")).filter(F.col("succeeded"))
-    return L.parse_body(o)
+    return L.parsed_outcomes(landed, "detail", objects_only=False)
 
 
 def validate_job_details(landed: DataFrame) -> DataFrame:
