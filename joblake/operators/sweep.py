@@ -132,10 +132,26 @@ def counted_hits(landed: DataFrame, runs: DataFrame, categories: DataFrame,
     return P.explode_hits(sweep_pages(landed, runs, categories, cap, page_size), "category_index")
 
 
-def dedup_first_seen(hits: DataFrame) -> DataFrame:
-    """The first hit of each ``(run_id, uuid)`` in arrival order; later copies drop."""
-    order = Window.partitionBy("run_id", "uuid").orderBy("category_index", "page", "pos", "request_id")
-    return hits.withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") == 1).drop("_rn")
+def dedup_first_seen(hits: DataFrame, keys: tuple[str, ...] = ("run_id", "uuid"),
+                     order: tuple[str, ...] = ("category_index", "page", "pos", "request_id")) -> DataFrame:
+    """The first hit of each key (default ``(run_id, uuid)``) in arrival order; later copies drop.
+
+    Not ``dropDuplicates``, whose surviving row is arbitrary.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return hits.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
+def kept_counts(landed: DataFrame, runs: DataFrame, categories: DataFrame,
+                cap: int = CAP, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Per sweep run: the number of postings the sweep keeps, without choosing the copies.
+
+    Kept rows are one per distinct ``uuid`` among the valid counted hits, so
+    a distinct count (partially aggregated before its shuffle) gives the
+    same number as counting :func:`sweep_categories` rows.
+    """
+    hits = counted_hits(landed, runs, categories, cap, page_size).filter(F.col("valid"))
+    return hits.groupBy("run_id").agg(F.count_distinct("uuid").alias("fetched_count"))
 
 
 def sweep_kept(landed: DataFrame, runs: DataFrame, categories: DataFrame,
@@ -229,6 +245,59 @@ def cap_loss_report(report: DataFrame, hits: DataFrame, cap: int = CAP) -> DataF
     )
 
 
+def union_batches(*frames: DataFrame) -> DataFrame:
+    """UNION ALL by column name; columns missing from a frame are filled with nulls."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def cap_per_category(postings: DataFrame, cap: int = CAP, page_size: int = PAGE_SIZE,
+                     salt_buckets: int = 64) -> DataFrame:
+    """The top ``cap`` rows of each category, newest first, with ``page`` and ``pos``.
+
+    Input: one row per posting and category with ``uuid``, ``category``,
+    ``category_index`` and ``sort_key`` (posting date text).  Order is
+    ``sort_key`` descending, nulls last, then ``uuid``.
+
+    A two-stage top-k keeps a dominant category from landing in one task:
+    rows are first ranked within ``(category, salt)`` buckets (salt from a
+    hash of the uuid) and only each bucket's top ``cap`` survive, so the
+    final per-category ranking sees at most ``cap * salt_buckets`` rows.
+    """
+    order = [F.col("sort_key").desc_nulls_last(), F.col("uuid").asc()]
+    salted = postings.withColumn("_salt", F.pmod(F.xxhash64("uuid"), F.lit(salt_buckets)))
+    local = Window.partitionBy("category", "_salt").orderBy(*order)
+    survivors = salted.withColumn("_r", F.row_number().over(local)).filter(F.col("_r") <= cap)
+    final = Window.partitionBy("category").orderBy(*order)
+    ranked = survivors.withColumn("_rn", F.row_number().over(final)).filter(F.col("_rn") <= cap)
+    return ranked.select(
+        *[c for c in postings.columns],
+        ((F.col("_rn") - 1) / page_size).cast("int").alias("page"),
+        ((F.col("_rn") - 1) % page_size).cast("int").alias("pos"),
+    )
+
+
+def sweep_postings(postings: DataFrame, categories: DataFrame, cap: int = CAP, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The category sweep served from a posting table instead of landed pages.
+
+    Postings (one or more rows per ``uuid``) are expanded to their listed
+    categories, each category keeps its newest ``cap`` postings, and every
+    posting is kept once under the first category (by ``category_index``)
+    that reached it.  Postings in no listed category are never reached.
+    """
+    keyed = postings.groupBy("uuid").agg(
+        F.max("metadata.newPostingDate").alias("sort_key"),
+        F.array_distinct(F.flatten(F.collect_list("categories.category"))).alias("names"),
+    )
+    expanded = keyed.select("uuid", "sort_key", F.explode("names").alias("category")).join(
+        F.broadcast(categories.select("category", "category_index")), "category"
+    )
+    capped = cap_per_category(expanded, cap, page_size)
+    return dedup_first_seen(capped, keys=("uuid",), order=("category_index", "page", "pos"))
+
+
 def category_overlap(hits: DataFrame) -> DataFrame:
     """Per run and category pair: distinct postings listed under both.
 

@@ -58,7 +58,8 @@ def collect_postings_limited(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crawl run: postings fetched, duration and its display text, interrupted."""
     landed, runs, cats = _inputs(spark, data_dir)
-    return PR.run_summary(runs, S.sweep_categories(landed, runs, cats), LM.collect_postings_limited(landed, runs))
+    counts = S.kept_counts(landed, runs, cats).unionByName(LM.limited_counts(landed, runs))
+    return PR.run_summary_from_counts(runs, counts)
 
 
 def expected_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +87,13 @@ def progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.progress_metrics(counts, runs, totals)
 
 
+def sweep_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category sweep served from the latest snapshot's posting table."""
+    snaps = TB.posting_snapshots(spark, data_dir)
+    kept = S.sweep_postings(SN.latest_rows(snaps), TB.category_list(spark, data_dir))
+    return kept.select("uuid", "category", "category_index", "page", "pos", "sort_key")
+
+
 def plan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search pages each sweep category needs, from its probed total."""
     return S.plan_pages(S.category_report(*_inputs(spark, data_dir)))
