@@ -126,9 +126,11 @@ def exclude_seen_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept postings of each sweep that no earlier snapshot had."""
     landed, runs, cats = _inputs(spark, data_dir)
     kept = S.sweep_categories(landed, runs, cats).join(runs.select("run_id", "crawl_date"), "run_id")
-    snaps = TB.posting_snapshots(spark, data_dir).select(F.col("uuid"), F.col("crawl_date").alias("_seen"))
-    cond = (kept["uuid"] == snaps["uuid"]) & (snaps["_seen"] < kept["crawl_date"])
-    return kept.join(snaps, cond, "left_anti").select("run_id", "uuid", "category")
+    # Only each posting's first snapshot date matters, so the snapshot side is
+    # reduced to one row per uuid before it meets the kept rows.
+    first = TB.posting_snapshots(spark, data_dir).groupBy("uuid").agg(F.min("crawl_date").alias("_first"))
+    cond = (kept["uuid"] == first["uuid"]) & (first["_first"] < kept["crawl_date"])
+    return kept.join(first, cond, "left_anti").select("run_id", "uuid", "category")
 
 
 # --- landed responses ---------------------------------------------------------
