@@ -96,3 +96,74 @@ def test_limited_scan_matches_python(tables):
         want |= {(run_id, n + 1, h[2], h[0], h[1], h[3]) for n, h in enumerate(hits)}
     got = {tuple(x) for x in LM.collect_postings_limited(landed, runs).collect()}
     assert got == want
+
+
+def _probe_totals(rows):
+    best: dict = {}
+    for r, doc, _ in _search_outcomes(rows):
+        if not r["is_probe"]:
+            continue
+        key = (r["run_id"], r["category"])
+        cand = (r["fetched_at"], r["request_id"], brute.whole_value(doc.get("total")))
+        if key not in best or cand[:2] > best[key][:2]:
+            best[key] = cand
+    return {k: v[2] for k, v in best.items()}
+
+
+def test_report_totals_and_plans_match_python(tables):
+    from joblake.operators import progress as PR
+
+    landed, runs, cats, rows = tables
+    probes = _probe_totals(rows)
+    run_rows = {r["run_id"]: r for r in runs.collect()}
+    names = [r["category"] for r in cats.collect()]
+    report = S.category_report(landed, runs, cats)
+    got = {(x["run_id"], x["category"]): (x["total_available"], x["skipped"]) for x in report.collect()}
+    want = {}
+    for run_id, r in run_rows.items():
+        if r["mode"] != "sweep":
+            continue
+        for c in names:
+            t = probes.get((run_id, c)) or 0
+            want[(run_id, c)] = (t, t == 0)
+    assert got == want
+
+    planned = {tuple(x) for x in S.plan_pages(report).collect()}
+    want_pages = {(run_id, c, p) for (run_id, c), (t, _) in want.items()
+                  for p in range(-(-min(t, 10_000) // 100))}
+    assert planned == want_pages
+
+    totals = {x["run_id"]: x["expected_total"] for x in PR.expected_total(runs, report, S.probe_totals(landed)).collect()}
+    want_totals = {}
+    for run_id, r in run_rows.items():
+        if r["mode"] == "sweep":
+            want_totals[run_id] = sum(t for (rid, _), (t, _) in want.items() if rid == run_id)
+        elif r["mode"] == "limited":
+            t = probes.get((run_id, None)) or 0
+            want_totals[run_id] = min(t, r["row_limit"]) if r["row_limit"] else t
+    assert totals == want_totals
+
+
+def test_trim_pages_match_python(tables):
+    landed, runs, _, rows = tables
+    run_rows = {r["run_id"]: r for r in runs.collect()}
+    listings: dict = {}
+    for r, doc, results in _search_outcomes(rows):
+        if r["is_probe"]:
+            continue
+        listings.setdefault((r["run_id"], r["category"]), []).append(
+            (r["page"], len(results), brute.whole_value(doc.get("total")), r["request_id"]))
+    want = {}
+    for (run_id, cat), pages in listings.items():
+        run = run_rows.get(run_id)
+        bound = None
+        if run is not None and run["mode"] == "sweep":
+            bound = 10_000
+        elif run is not None and run["mode"] == "limited" and run["row_limit"]:
+            bound = run["row_limit"]
+        kept = set(brute.counted_pages(pages, bound=bound))
+        for p, _, _, req in pages:
+            want[(run_id, req)] = (cat, p, req in kept)
+    got = {(x["run_id"], x["request_id"]): (x["category"], x["page"], x["kept"])
+           for x in S.trim_pages(landed, runs).collect()}
+    assert got == want
