@@ -37,6 +37,7 @@ _INT_TYPES = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT')"
 _FRACTION_TYPES = "('DOUBLE', 'FLOAT')"
 _WHOLE_TEXT = r"^\s*[+-]?[0-9]+(\.0*)?\s*$"
 _EMPTY_ERRORS = "cast(array() as array<string>)"
+_SCALARS = (M.STRING, M.LONG, M.DOUBLE, M.BOOL)
 
 
 # ---------------------------------------------------------------------------
@@ -215,6 +216,10 @@ def _errors_sql(x: str, f: M.Field, path: str | None, depth: int) -> str:
             present = _type_errors(v, f, here, depth)
         return f"CASE WHEN {v} IS NULL THEN {absent} WHEN is_variant_null({v}) THEN {null} ELSE {present} END"
 
+    if f.kind in _SCALARS:
+        # A scalar is read a few times straight from its (already bound)
+        # parent: shallow lookups cost less than binding it.
+        return body(x)
     return _let(x, depth, body)
 
 
@@ -265,6 +270,8 @@ def _conform_sql(x: str, f: M.Field, depth: int) -> str:
             value = f"CASE WHEN {v} IS NULL THEN {default} ELSE {value} END"
         return f"CAST({value} AS {stype})"
 
+    if f.kind in _SCALARS:
+        return body(x)
     return _let(x, depth, body)
 
 

@@ -11,6 +11,7 @@ partition ever reaches a single task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,11 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     and reproducible.
     """
     work_root(df.sparkSession)  # makes sure a checkpoint folder is set
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    # Persist first so the sort runs once: checkpointing an uncached plan
+    # would compute it for the action and again for the checkpoint write.
+    sorted_rows = df.orderBy(*order).persist(StorageLevel.DISK_ONLY)
+    ordered = sorted_rows.checkpoint(eager=True)
+    sorted_rows.unpersist()
     pid = F.spark_partition_id()
     with_pos = ordered.select(
         "*",

@@ -23,7 +23,7 @@ from joblake.operators import search as SE
 from joblake.operators import snapshots as SN
 from joblake.operators import sweep as S
 from joblake.plans import snapshot_job as SJ
-from joblake.session import new_work_dir
+from joblake.session import new_work_dir, stage
 from joblake.sources import landed as L
 from joblake.sources import pages as P
 from joblake.sources import tables as TB
@@ -69,10 +69,24 @@ def expected_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.expected_total(runs, report, S.probe_totals(landed))
 
 
+def _kept_positions(spark: SparkSession, landed: DataFrame, runs: DataFrame, cats: DataFrame) -> DataFrame:
+    """Kept sweep rows with their positions, computed once and staged.
+
+    The progress jobs read the kept rows in several branches (per-category
+    numbering, per-run offsets, the category report); a table written to
+    the session's shared work folder lets them share one computation and
+    cuts the lineage back to the landed bodies.
+    """
+    kept = S.sweep_kept(landed, runs, cats).select(
+        "run_id", "uuid", "category", "category_index", "page", "pos", "title", "request_id", "fetched_at"
+    )
+    return stage(kept, "kept_positions")
+
+
 def running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per kept sweep posting: the running progress counters."""
     landed, runs, cats = _inputs(spark, data_dir)
-    kept = S.sweep_kept(landed, runs, cats)
+    kept = _kept_positions(spark, landed, runs, cats)
     report = S.category_report(landed, runs, cats, kept)
     return PR.running_counts(kept, report, cats).drop("request_id", "fetched_at")
 
@@ -80,7 +94,7 @@ def running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per kept sweep posting: elapsed, speed, remaining-time estimate, percent complete."""
     landed, runs, cats = _inputs(spark, data_dir)
-    kept = S.sweep_kept(landed, runs, cats)
+    kept = _kept_positions(spark, landed, runs, cats)
     report = S.category_report(landed, runs, cats, kept)
     counts = PR.running_counts(kept, report, cats)
     totals = PR.expected_total(runs, report, S.probe_totals(landed))

@@ -47,3 +47,17 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under :func:`work_root`."""
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stage(df, name: str):
+    """Write ``df`` as a Parquet table under a fresh work folder and read it back.
+
+    Cuts the lineage: later branches read the written table instead of
+    recomputing it, and a lost executor only repeats the stage it was
+    running.  The folder is made by this call and lives under the session's
+    shared checkpoint location.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
