@@ -163,6 +163,14 @@ def rejected_details(landed: DataFrame) -> DataFrame:
     )
 
 
+def conform_details(landed: DataFrame) -> DataFrame:
+    """Valid detail records as typed rows (declared types, defaults, ``_extra`` for undeclared keys)."""
+    d = detail_outcomes(landed).filter(F.col("is_object"))
+    d = d.withColumn("errors", V.errors_of("doc", M.DETAIL)).filter(F.size("errors") == 0)
+    fields = [V.conform_field("doc", f) for f in M.DETAIL.fields]
+    return d.select("run_id", "request_id", "fetched_at", *fields, V.extras_map("doc", M.DETAIL).alias("_extra"))
+
+
 def scan_job_details(landed: DataFrame) -> DataFrame:
     """One decoded record per successful detail outcome with an object body."""
     d = detail_outcomes(landed).filter(F.col("is_object"))
@@ -243,6 +251,14 @@ def scan_company_pages(landed: DataFrame) -> DataFrame:
     )
 
 
+def conform_companies(landed: DataFrame) -> DataFrame:
+    """Valid company records as typed rows with their page position."""
+    c = company_records(landed).filter(F.col("valid"))
+    fields = [V.conform_field("item", f) for f in M.COMPANY.fields]
+    return c.select("run_id", "request_id", "page", "pos", "fetched_at", *fields,
+                    V.extras_map("item", M.COMPANY).alias("_extra"))
+
+
 def validate_companies(landed: DataFrame) -> DataFrame:
     return company_records(landed).select("run_id", "request_id", "pos", "valid", "errors")
 

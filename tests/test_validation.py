@@ -111,3 +111,20 @@ def test_detail_and_company_models(spark):
     c = c.select(F.parse_json("body").alias("item"))
     errs = [r[0] for r in c.select(V.errors_of("item", M.COMPANY)).collect()]
     assert errs == [[], ["uen"], ["employeeCount"]]
+
+
+def test_typed_details_and_companies(spark, data_root):
+    import os
+
+    from joblake.sources import pages as P
+    from joblake.sources import tables as TB
+
+    landed = TB.landed_responses(spark, os.path.join(data_root, "sf0.01"))
+    details = P.conform_details(landed)
+    assert details.count() == P.validate_job_details(landed).filter("valid").count()
+    row = details.first()
+    assert isinstance(row["metadata"]["editCount"], int) and isinstance(row["skills"], list)
+    companies = P.conform_companies(landed)
+    assert companies.count() == P.validate_companies(landed).filter("valid").count()
+    # The undeclared "_links" object is kept whole under its own path.
+    assert companies.filter(companies["_extra"].getItem("_links").isNull()).count() == 0
