@@ -112,21 +112,30 @@ def conformed_columns() -> list:
 
 
 def conform_postings(landed: DataFrame) -> DataFrame:
-    """Valid posting records as typed rows with the declared defaults."""
+    """Valid posting records as typed rows with the declared defaults (summary columns).
+
+    Only the fields the summary needs are typed, so the rest of each record
+    is never converted.
+    """
     valid = posting_records(landed).filter(F.col("valid"))
-    rec = V.conform_of("item", M.POSTING)
-    return valid.select("run_id", "request_id", "pos", rec.alias("r")).select(
+    fields = {f.name: f for f in M.POSTING.fields}
+    typed = valid.select(
+        "run_id", "request_id", "pos",
+        *[V.conform_field("item", fields[n]) for n in ("uuid", "title", "score", "skills", "categories",
+                                                        "salary", "metadata")],
+    )
+    return typed.select(
         "run_id",
         "request_id",
         "pos",
-        F.col("r.uuid").alias("uuid"),
-        F.col("r.title").alias("title"),
-        F.col("r.score").alias("score"),
-        F.size("r.skills").cast("int").alias("skill_count"),
-        F.size("r.categories").cast("int").alias("category_count"),
-        F.col("r.salary.minimum").alias("salary_minimum"),
-        F.col("r.salary.maximum").alias("salary_maximum"),
-        F.col("r.metadata.totalNumberJobApplication").alias("applications"),
+        "uuid",
+        "title",
+        "score",
+        F.size("skills").cast("int").alias("skill_count"),
+        F.size("categories").cast("int").alias("category_count"),
+        F.col("salary.minimum").alias("salary_minimum"),
+        F.col("salary.maximum").alias("salary_maximum"),
+        F.col("metadata.totalNumberJobApplication").alias("applications"),
     )
 
 

@@ -167,3 +167,24 @@ def test_trim_pages_match_python(tables):
     got = {(x["run_id"], x["request_id"]): (x["category"], x["page"], x["kept"])
            for x in S.trim_pages(landed, runs).collect()}
     assert got == want
+
+
+def test_conform_postings_matches_python(tables):
+    landed, _, _, rows = tables
+    want = set()
+    for r, doc, results in _search_outcomes(rows):
+        if r["is_probe"]:
+            continue
+        for i, rec in enumerate(results):
+            if brute.posting_errors(rec):
+                continue
+            score = rec.get("score", 0.0)
+            score = float(score[1]) if isinstance(score, tuple) else float(score)
+            salary = rec.get("salary") or {}
+            meta = rec.get("metadata")
+            want.add((r["run_id"], r["request_id"], i, rec["uuid"], rec["title"], round(score, 9),
+                      len(rec.get("skills", [])), len(rec.get("categories", [])),
+                      brute.whole_value(salary.get("minimum")), brute.whole_value(salary.get("maximum")),
+                      None if meta is None else brute.whole_value(meta.get("totalNumberJobApplication"))))
+    got = {(x[0], x[1], x[2], x[3], x[4], round(x[5], 9), *x[6:]) for x in P.conform_postings(landed).collect()}
+    assert got == want
