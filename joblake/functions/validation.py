@@ -150,6 +150,11 @@ def is_string(x: Column) -> Column:
     return F.schema_of_variant(x) == F.lit("STRING")
 
 
+def array_size(arr: Column) -> Column:
+    """Number of elements, 0 for a missing list (whatever the session's null-size setting)."""
+    return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr)).cast("int")
+
+
 def string_value(x: Column) -> Column:
     """The text of a JSON string, null for any other type."""
     return F.when(is_string(x), F.try_variant_get(x, "$", "string"))

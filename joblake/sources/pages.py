@@ -26,7 +26,7 @@ def with_page_fields(parsed: DataFrame) -> DataFrame:
     results = V.as_array(V.child(doc, "results"))
     return parsed.withColumns({
         "results": results,
-        "n_results": F.coalesce(F.size(results), F.lit(0)).cast("int"),
+        "n_results": V.array_size(results),
         "page_total": V.whole_number(V.child(doc, "total")),
         "count_without_filters": V.whole_number(V.child(doc, "countWithoutFilters")),
     })
@@ -192,7 +192,7 @@ def scan_job_details(landed: DataFrame) -> DataFrame:
         V.string_value(V.child(doc, "ssocCode")).alias("ssoc_code"),
         V.string_value(V.child(V.child(doc, "metadata"), "jobPostId")).alias("job_post_id"),
         V.whole_number(V.child(doc, "numberOfVacancies")).alias("number_of_vacancies"),
-        F.coalesce(F.size(V.as_array(V.child(doc, "skills"))), F.lit(0)).cast("int").alias("skill_count"),
+        V.array_size(V.as_array(V.child(doc, "skills"))).alias("skill_count"),
         (F.size(V.errors_of("doc", M.DETAIL)) == 0).alias("valid"),
     )
 
@@ -212,9 +212,8 @@ def valid_details(landed: DataFrame) -> DataFrame:
         V.string_value(V.child(doc, "title")).alias("title"),
         V.string_value(V.child(doc, "ssocCode")).alias("ssoc_code"),
         V.whole_number(V.child(doc, "numberOfVacancies")).alias("number_of_vacancies"),
-        F.coalesce(F.size(V.as_array(V.child(doc, "skills"))), F.lit(0)).cast("int").alias("skill_count"),
-        F.coalesce(F.size(V.as_array(V.child(doc, "screeningQuestions"))), F.lit(0))
-        .cast("int").alias("question_count"),
+        V.array_size(V.as_array(V.child(doc, "skills"))).alias("skill_count"),
+        V.array_size(V.as_array(V.child(doc, "screeningQuestions"))).alias("question_count"),
         F.char_length(description).cast("int").alias("description_chars"),
     )
 

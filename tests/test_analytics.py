@@ -186,6 +186,7 @@ def test_job_detail_lookup(spark, folder):
 
 
 def test_follow_next_links_walks_chains(spark):
+    # Pages and links below are made up for the test.
     from helpers import landed, row
 
     def page(n, nxt):
@@ -207,6 +208,7 @@ def test_follow_next_links_walks_chains(spark):
 
 
 def test_extract_links_owners(spark):
+    # Company and detail bodies below are made up for the test.
     from helpers import landed, row
 
     body = json.dumps({"results": [{"uen": "007", "_links": {"self": {"href": "https://x/companies/007"},

@@ -1,4 +1,4 @@
-"""Record validation, typing with defaults, and undeclared keys."""
+"""Record validation, typing with defaults, and undeclared keys (all records are made up for the tests)."""
 
 from __future__ import annotations
 
