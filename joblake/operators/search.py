@@ -84,6 +84,26 @@ def search_jobs(snapshots: DataFrame, keywords: str | None = None, *, page: int
     )
 
 
+def collect_postings(postings: DataFrame, categories: list[str] | None = None, limit: int | None = None) -> DataFrame:
+    """Postings of a posting table matching ``categories``, newest first, with 1-based ``rn``.
+
+    The posting-table form of a filtered crawl: ``None`` or an empty list
+    means no category filter; ``limit`` ``None`` or 0 means all postings,
+    otherwise the first ``limit`` (a top-k, no full sort).  A negative
+    limit is an error.
+    """
+    if limit is not None and limit < 0:
+        raise ValueError("limit must not be negative")
+    keyed = postings.filter(category_match(categories)).groupBy("uuid").agg(
+        F.max("metadata.newPostingDate").alias("sort_key")
+    )
+    order = [F.col("sort_key").desc_nulls_last(), F.col("uuid").asc()]
+    if limit:
+        top = keyed.orderBy(*order).limit(limit)
+        return top.withColumn("rn", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    return R.global_rank(keyed, order, "rn")
+
+
 def rank_postings(snapshots: DataFrame) -> DataFrame:
     """Every posting of the latest date ranked newest first (nulls last), then by uuid."""
     rows = SN.latest_rows(snapshots)

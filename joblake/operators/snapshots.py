@@ -17,8 +17,6 @@ so the hot key is spread over many tasks.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -181,14 +179,22 @@ def top_companies_by_day(snapshots: DataFrame, k: int = TOP_COMPANIES) -> DataFr
     )
 
 
-@pandas_udf(T.StringType())
-def normalize_skill(names: pd.Series) -> pd.Series:
-    """NFKC, trim, collapse inner white space to one blank, lower-case."""
-    def norm(s):
-        if s is None:
-            return None
-        return " ".join(unicodedata.normalize("NFKC", s).split()).lower()
-    return names.map(norm)
+def skill_normalizer():
+    """Vectorized UDF: NFKC, trim, collapse inner white space to one blank, lower-case.
+
+    Built per call so its code travels with the task to the Python workers.
+    """
+    def normalize(names: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def one(s):
+            if s is None:
+                return None
+            return " ".join(unicodedata.normalize("NFKC", s).split()).lower()
+
+        return names.map(one)
+
+    return pandas_udf(normalize, T.StringType())
 
 
 def skill_demand_by_day(snapshots: DataFrame) -> DataFrame:
@@ -202,7 +208,7 @@ def skill_demand_by_day(snapshots: DataFrame) -> DataFrame:
         "crawl_date", "uuid", F.explode("skills.skill").alias("skill")
     ).filter(F.col("skill").isNotNull())
     names = skills.select("skill").distinct()
-    keys = names.select("skill", normalize_skill("skill").alias("skill_key")).filter(
+    keys = names.select("skill", skill_normalizer()("skill").alias("skill_key")).filter(
         F.col("skill_key").isNotNull() & (F.length("skill_key") > 0)
     )
     return skills.join(keys, "skill").groupBy("crawl_date", "skill_key").agg(

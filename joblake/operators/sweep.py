@@ -245,6 +245,11 @@ def cap_loss_report(report: DataFrame, hits: DataFrame, cap: int = CAP) -> DataF
     )
 
 
+def exclude_seen(hits: DataFrame, seen: DataFrame) -> DataFrame:
+    """Hits whose ``uuid`` is not among the ``uuid`` values of ``seen`` (exact text)."""
+    return hits.join(seen.select("uuid").distinct(), "uuid", "left_anti")
+
+
 def union_batches(*frames: DataFrame) -> DataFrame:
     """UNION ALL by column name; columns missing from a frame are filled with nulls."""
     out = frames[0]

@@ -130,6 +130,12 @@ def split_failed_responses(landed: DataFrame) -> DataFrame:
     return d.select("run_id", "request_id", "attempt", failed.alias("failed"), error.alias("error"))
 
 
+def split_good_failed(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(good, failed) distinct attempts; together they are all distinct attempts."""
+    flagged = split_failed_responses(landed)
+    return flagged.filter(~F.col("failed")), flagged.filter(F.col("failed"))
+
+
 def failed_attempts(landed: DataFrame) -> DataFrame:
     """Failed attempts with their error text and raw row, for quarantine."""
     d = distinct_attempts(landed)

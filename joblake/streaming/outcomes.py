@@ -20,12 +20,9 @@ pending success is held only until its outcome is final.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from joblake.sources import landed as L
 
@@ -61,62 +58,70 @@ STATE = T.StructType([
     T.StructField("is_probe", T.BooleanType()),
 ])
 
-_COLUMNS = [f.name for f in OUTPUT.fields]
-
-
-def _none(v):
-    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
-
-
-def _resolve(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    run_id, request_id = key
-    if state.exists:
-        (emitted, seen_text, ok_a, ok_s, ok_t, ok_b, f_a, f_s, f_t, f_b, endpoint, category, page, probe) = state.get
-    else:
-        emitted, seen_text = False, ""
-        ok_a = ok_s = ok_t = ok_b = f_a = f_s = f_t = f_b = None
-        endpoint = category = page = probe = None
-    seen = {int(a) for a in seen_text.split(",") if a}
-    out = []
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            attempt = int(row.attempt)
-            if attempt < 1 or attempt > L.MAX_ATTEMPTS or attempt in seen:
-                continue
-            seen.add(attempt)
-            endpoint, category, page, probe = row.endpoint, _none(row.category), _none(row.page), row.is_probe
-            status = _none(row.status_code)
-            success = status is not None and 200 <= int(status) <= 399
-            if success:
-                if ok_a is None or attempt < ok_a:
-                    ok_a, ok_s, ok_t, ok_b = attempt, int(status), row.fetched_at, _none(row.body)
-            else:
-                out.append(("failed_attempt", run_id, request_id, endpoint, category, page, probe,
-                            attempt, status, row.fetched_at, _none(row.body), False))
-                if f_a is None or attempt > f_a:
-                    f_a, f_s, f_t, f_b = attempt, status, row.fetched_at, _none(row.body)
-    if not emitted:
-        if ok_a is not None and all(a in seen for a in range(1, ok_a)):
-            out.append(("outcome", run_id, request_id, endpoint, category, page, probe,
-                        ok_a, ok_s, ok_t, ok_b, True))
-            emitted = True
-        elif ok_a is None and all(a in seen for a in range(1, L.MAX_ATTEMPTS + 1)):
-            out.append(("outcome", run_id, request_id, endpoint, category, page, probe,
-                        f_a, f_s, f_t, f_b, False))
-            emitted = True
-        if emitted:
-            ok_b = f_b = None
-    state.update((emitted, ",".join(str(a) for a in sorted(seen)), ok_a, ok_s, ok_t, ok_b,
-                  f_a, f_s, f_t, f_b, endpoint, category, page, probe))
-    frame = pd.DataFrame(out, columns=_COLUMNS)
-    frame["page"] = frame["page"].astype("Int32")
-    frame["attempt"] = frame["attempt"].astype("Int32")
-    frame["status_code"] = frame["status_code"].astype("Int32")
-    yield frame
+
+def outcome_resolver(max_attempts: int = L.MAX_ATTEMPTS):
+    """The per-request state function, built per call.
+
+    Self-contained, so Spark ships its code with the task: executors need
+    no copy of this library.
+    """
+    columns = [f.name for f in OUTPUT.fields]
+
+    def resolve(key, batches, state):
+        import pandas as pd
+
+        def none(v):
+            return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
+
+        run_id, request_id = key
+        if state.exists:
+            (emitted, seen_text, ok_a, ok_s, ok_t, ok_b, f_a, f_s, f_t, f_b,
+             endpoint, category, page, probe) = state.get
+        else:
+            emitted, seen_text = False, ""
+            ok_a = ok_s = ok_t = ok_b = f_a = f_s = f_t = f_b = None
+            endpoint = category = page = probe = None
+        seen = {int(a) for a in seen_text.split(",") if a}
+        out = []
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                attempt = int(row.attempt)
+                if attempt < 1 or attempt > max_attempts or attempt in seen:
+                    continue
+                seen.add(attempt)
+                endpoint, category, page, probe = row.endpoint, none(row.category), none(row.page), row.is_probe
+                status = none(row.status_code)
+                if status is not None and 200 <= int(status) <= 399:
+                    if ok_a is None or attempt < ok_a:
+                        ok_a, ok_s, ok_t, ok_b = attempt, int(status), row.fetched_at, none(row.body)
+                else:
+                    out.append(("failed_attempt", run_id, request_id, endpoint, category, page, probe,
+                                attempt, status, row.fetched_at, none(row.body), False))
+                    if f_a is None or attempt > f_a:
+                        f_a, f_s, f_t, f_b = attempt, status, row.fetched_at, none(row.body)
+        if not emitted:
+            if ok_a is not None and all(a in seen for a in range(1, ok_a)):
+                out.append(("outcome", run_id, request_id, endpoint, category, page, probe,
+                            ok_a, ok_s, ok_t, ok_b, True))
+                emitted = True
+            elif ok_a is None and all(a in seen for a in range(1, max_attempts + 1)):
+                out.append(("outcome", run_id, request_id, endpoint, category, page, probe,
+                            f_a, f_s, f_t, f_b, False))
+                emitted = True
+            if emitted:
+                ok_b = f_b = None
+        state.update((emitted, ",".join(str(a) for a in sorted(seen)), ok_a, ok_s, ok_t, ok_b,
+                      f_a, f_s, f_t, f_b, endpoint, category, page, probe))
+        frame = pd.DataFrame(out, columns=columns)
+        for c in ("page", "attempt", "status_code"):
+            frame[c] = frame[c].astype("Int32")
+        yield frame
+
+    return resolve
 
 
 def stream_outcomes(attempts: DataFrame) -> DataFrame:
     """Final outcomes (and failed attempts) of a streaming frame of landed attempts."""
     return attempts.groupBy("run_id", "request_id").applyInPandasWithState(
-        _resolve, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout
+        outcome_resolver(), OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout
     )

@@ -224,3 +224,25 @@ def test_extract_links_owners(spark):
         ("company", "007", 0, "jobs", None, None),
         ("detail", "u1", None, "self", "https://x/jobs/u1?page=x", None),
     }
+
+
+def test_collect_postings_from_a_posting_table(spark, folder):
+    snaps = SN.latest_rows(TB.posting_snapshots(spark, folder))
+    ranked = [r["uuid"] for r in SE.rank_postings(TB.posting_snapshots(spark, folder)).orderBy("rank").collect()]
+    top = SE.collect_postings(snaps, None, 15).orderBy("rn").collect()
+    assert [r["uuid"] for r in top] == ranked[:15] and [r["rn"] for r in top] == list(range(1, 16))
+    cats = ["Data / Operations", "Records / Systems"]
+    every = SE.collect_postings(snaps, cats, 0)
+    listed = snaps.filter(F.arrays_overlap("categories.category", F.array(*[F.lit(c) for c in cats])))
+    assert every.count() == listed.select("uuid").distinct().count()
+    with pytest.raises(ValueError):
+        SE.collect_postings(snaps, None, -1)
+
+
+def test_split_good_failed_covers_all_attempts(spark, folder):
+    from joblake.sources import landed as L
+
+    landed = TB.landed_responses(spark, folder)
+    good, failed = L.split_good_failed(landed)
+    assert good.count() + failed.count() == landed.dropDuplicates(["run_id", "request_id", "attempt"]).count()
+    assert failed.filter(F.col("error").isNull()).count() == 0
