@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from joblake.functions import models as M
 
 TOP_COMPANIES = 10
 
@@ -297,7 +296,3 @@ def current_view(state: DataFrame) -> DataFrame:
         "uuid", "title", "applications", "first_seen", "last_seen",
         (F.col("last_seen") == newest).alias("is_open"),
     )
-
-
-def posting_score_columns() -> list[str]:
-    return list(M.SCORE_NAMES)

@@ -106,11 +106,6 @@ def rejected_postings(landed: DataFrame) -> DataFrame:
     )
 
 
-def conformed_columns() -> list:
-    """Typed posting columns of a valid ``item`` with defaults applied."""
-    return [V.conform_field("item", f) for f in M.POSTING.fields]
-
-
 def conform_postings(landed: DataFrame) -> DataFrame:
     """Valid posting records as typed rows with the declared defaults (summary columns).
 
