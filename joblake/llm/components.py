@@ -1,0 +1,37 @@
+"""Connected components of a graph of links, as repeated contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from joblake.llm.common import cut
+
+
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """``node, label`` for every node of ``links`` (``a, b``); label is the smallest node it can reach.
+
+    Each round sends every node to its smallest neighbour or itself and keeps
+    the links between different images.  A component's smallest node never
+    moves, so the last image of a component is its label.  The links shrink
+    round by round; a hub with many links is summed before it is shuffled.
+    """
+    edges = cut(links.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    labels = None
+    while not edges.isEmpty():
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        parent = cut(both.groupBy("a").agg(F.min("b").alias("near")).select("a", F.least("a", "near").alias("to")))
+        if labels is None:
+            labels = parent.select(F.col("a").alias("node"), F.col("to").alias("label"))
+        else:
+            labels = cut(
+                labels.join(parent, F.col("label") == F.col("a"), "left").select(
+                    "node", F.coalesce("to", "label").alias("label")
+                )
+            )
+        ends = parent.select(F.col("a").alias("b"), F.col("to").alias("to_b"))
+        edges = cut(
+            edges.join(parent, "a").join(ends, "b").filter("to <> to_b")
+            .select(F.least("to", "to_b").alias("a"), F.greatest("to", "to_b").alias("b")).distinct()
+        )
+    return labels if labels is not None else edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
