@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joblake.llm import bpe, exact_dedup, language, mixing, near_dedup, token_counts
+from joblake.llm import bpe, exact_dedup, language, licences, mixing, near_dedup, neighbours, personal_data, secrets, token_counts
 from joblake.llm.common import table
 
 WORD_BPE = "word_bpe_49k.json"
@@ -86,3 +86,53 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
         [(s, size, target) for s, (size, target) in goals.items()], "name string, source_size long, target double")
     return mixed.join(per_source, F.col("row.source").eqNullSafe(F.col("name"))).select(
         "row.doc_id", "size", "source_size", "target", "taken")
+
+
+NEIGHBOURS = 20
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest vectors of every twentieth vector, by inner product over the whole table."""
+    found = neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, NEIGHBOURS)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def _listed(spans: Column) -> Column:
+    """``kind:start:end`` of spans in their order, separated by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _span_columns(spans: str, base_kinds: tuple[str, ...]) -> list[Column]:
+    """Counts of the well-defined kinds, a digest of their spans, and all spans."""
+    base = F.filter(spans, lambda s: s["kind"].isin(*base_kinds))
+    counts = [F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds]
+    return [*counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col(spans)).alias("spans")]
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by kind and their positions."""
+    found = table(spark, folder, "documents").select("doc_id", secrets.find_secrets(F.col("text")).alias("found"))
+    return found.select("doc_id", *_span_columns("found", secrets.KINDS[:3]))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind and their positions."""
+    found = personal_data.find_personal_data(table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), *_span_columns("spans", tuple(personal_data.BASE)))
+
+
+def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    found = licences.find_licences(table(spark, folder, "documents"))
+    named = F.filter("passages", lambda p: p["by_name"])
+    places = F.transform(named, lambda p: p["first"].cast("long"))
+
+    def labels(passages: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(passages, lambda p: p["label"]))), ",")
+
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", F.size(named).cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+        labels(named).alias("base_labels"), labels(F.col("passages")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("passages", lambda p: p["coverage"])), F.lit(0.0)).alias("score"),
+    )
