@@ -15,7 +15,8 @@ minimum of such slices.
 2. Signatures are cut into bands; each bucket's classes are paired with the
    bucket's smallest class only, and the pairs are confirmed on the full sets.
 3. Buckets whose classes are still in different groups are compared in tiles of
-   bounded size by their signatures; the few close pairs are confirmed as well.
+   bounded size.  Classes of different groups with close signatures are confirmed
+   on the full sets there, and a tile returns only links that join two groups.
 
 So a group of thousands of near copies costs one pair per copy, and no pair is
 left out for the size of its bucket.  Two texts at a similarity of 0.85 share no
@@ -44,7 +45,7 @@ PERCENT = 85
 BANDS, ROWS = 32, 8
 SLOTS = 1 << 20
 TILE = 1024
-MARGIN = 0.12
+MARGIN = 0.09
 _ODD = np.random.default_rng(5).integers(1 << 62, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -123,6 +124,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], ["id", "n_shingles", "set", "bands", "sketch"])
 
 
+def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether the Jaccard similarity of two non-empty sets reaches the threshold."""
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
 def _confirmed(percent: int):
     """Keeps pairs of texts whose full sets are similar enough."""
 
@@ -133,9 +140,7 @@ def _confirmed(percent: int):
             for a, b, text_a, text_b in zip(pairs["a"], pairs["b"], pairs["text_a"], pairs["text_b"]):
                 if b not in known:
                     known = {b: shingle_set(text_b)}
-                x, y = shingle_set(text_a), known[b]
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(100 * both >= percent * (len(x) + len(y) - both))
+                good.append(linked(shingle_set(text_a), known[b], percent))
             yield pairs.loc[np.array(good, bool), ["a", "b"]]
 
     return keep
@@ -148,36 +153,44 @@ def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return with_b.mapInPandas(_confirmed(percent), "a long, b long")
 
 
-def _close_pairs(percent: int):
-    """Pairs within a tile whose signatures agree closely and whose groups differ."""
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def pairs(tile: pd.DataFrame) -> pd.DataFrame:
-            sig = np.frombuffer(b"".join(tile["sketch"]), np.uint8).reshape(len(tile), -1)
-            ids, label, n = (tile[c].to_numpy() for c in ("id", "label", "n_shingles"))
-            a, b = [], []
-            for i in range(len(tile) - 1):
-                rest = slice(i + 1, None)
-                near = (label[rest] != label[i]) & (
-                    100 * np.minimum(n[rest], n[i]) >= percent * np.maximum(n[rest], n[i]))
-                at = np.flatnonzero(near) + i + 1
-                at = at[(sig[at] == sig[i]).mean(axis=1) >= percent / 100 - MARGIN]
-                a.append(np.full(len(at), ids[i]))
-                b.append(ids[at])
-            return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)}) if a else pd.DataFrame({"a": [], "b": []}, dtype="int64")
-
+def _join_groups(percent: int):
+    """Links within tiles that join two groups; rows are sorted by tile."""
+
+    def links(tile: pd.DataFrame) -> pd.DataFrame:
+        sig = np.frombuffer(b"".join(tile["sketch"]), np.uint8).reshape(len(tile), -1)
+        ids, n, texts = tile["id"].to_numpy(), tile["n_shingles"].to_numpy(), tile["text"].to_numpy()
+        group = pd.factorize(tile["label"])[0]  # joined groups take one number
+        sets: dict[int, np.ndarray] = {}
+        found = []
+        for i in range(len(tile) - 1):
+            if (group == group[0]).all():
+                break
+            at = np.flatnonzero(group[i + 1 :] != group[i]) + i + 1
+            at = at[100 * np.minimum(n[at], n[i]) >= percent * np.maximum(n[at], n[i])]
+            at = at[(sig[at] == sig[i]).mean(axis=1) >= percent / 100 - MARGIN]
+            for j in at:
+                if group[i] != group[j]:
+                    for k in (i, j):
+                        if k not in sets:
+                            sets[k] = shingle_set(texts[k])
+                    if linked(sets[i], sets[j], percent):
+                        found.append((ids[i], ids[j]))
+                        group[group == group[j]] = group[i]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    def tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carried = None
         for rows in batches:
             rows = rows if carried is None else pd.concat([carried, rows], ignore_index=True)
             key = rows[["key", "tile"]].to_numpy()
             starts = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]).any(axis=1)])
             for s, e in zip(starts, starts[1:]):
-                yield pairs(rows.iloc[s:e])
+                yield links(rows.iloc[s:e])
             carried = rows.iloc[starts[-1] :]
         if carried is not None:
-            yield pairs(carried)
+            yield links(carried)
 
-    return compare
+    return tiles
 
 
 def find_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", percent: int = PERCENT) -> DataFrame:
@@ -210,15 +223,12 @@ def find_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", per
         .withColumn("slot", slot)
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
         .select("key", (F.least("slot", "other") * parts + F.greatest("slot", "other")).cast("long").alias("tile"), "id", "label")
-        .join(heads.select("id", "n_shingles", "sketch"), "id")
-        .repartition("key", "tile")
-        .sortWithinPartitions("key", "tile")
+        .join(heads.select("id", "n_shingles", "sketch"), "id").join(texts, "id")
+        .repartition("key", "tile").sortWithinPartitions("key", "tile")
     )
-    close = tiles.mapInPandas(_close_pairs(percent), "a long, b long").select(
-        F.least("a", "b").alias("b"), F.greatest("a", "b").alias("a")).distinct()
-    more = cut(close.join(star, ["a", "b"], "left_anti"))
+    more = cut(tiles.mapInPandas(_join_groups(percent), "a long, b long"))
     if not more.isEmpty():
-        labels = smallest_reachable(links.unionByName(confirm(more, texts, percent)))
+        labels = smallest_reachable(links.unionByName(more))
 
     of_class = members.join(labels, F.col("class") == F.col("node"), "left").select(
         "id", F.coalesce("label", "class").alias("component_id")).distinct()
