@@ -140,29 +140,31 @@ def mix(
     }
     capacity = {k: words for k, (_, words) in sets.items()}
     taken = route(capacity, {k: names for k, (names, _) in sets.items()}, quotas(sets), max_copies)
-    plan = docs.sparkSession.createDataFrame(
-        [(k, *(divmod(taken[k], n) if n else (0, 0))) for k, n in capacity.items()],
-        "sources_key string, passes long, rest long",
-    )
+    spark = docs.sparkSession
+    passes = {k: divmod(taken[k], n) if n else (0, 0) for k, n in capacity.items()}
+    rests = spark.createDataFrame([(k, rest) for k, (_, rest) in passes.items()], "sources_key string, rest long")
     up_to = Window.partitionBy("sources_key").orderBy("range")
     edge = (
         parts.withColumn("before", F.sum("words").over(up_to) - F.col("words"))
-        .join(plan, "sources_key")
+        .join(rests, "sources_key")
         .filter("before < rest and rest <= before + words")
         .select("sources_key", "range", "before", "rest")
     )
     in_range = Window.partitionBy("sources_key").orderBy("place", "id").rowsBetween(Window.unboundedPreceding, -1)
-    last = (
+    last = {r["sources_key"]: r for r in (
         narrow.join(edge, ["sources_key", "range"])
         .withColumn("before", F.col("before") + F.coalesce(F.sum("size").over(in_range), F.lit(0)))
         .filter("before < rest and rest <= before + size")
-        .select("sources_key", F.col("place").alias("last_place"), F.col("id").alias("last_id"),
-                (F.col("rest") - F.col("before")).alias("last_words"))
+        .select("sources_key", "place", "id", (F.col("rest") - F.col("before")).alias("words")).collect()
+    )}
+    plan = spark.createDataFrame(
+        [(k, n, *((last[k]["place"], last[k]["id"], last[k]["words"]) if k in last else (None,) * 3)) for k, (n, _) in passes.items()],
+        "sources_key string, passes long, last_place long, last_id string, last_words long",
     )
     here, end = F.struct("place", "id"), F.struct(F.col("last_place").alias("place"), F.col("last_id").alias("id"))
     part = F.when(F.col("last_place").isNull(), 0).when(here < end, F.col("size")).when(here == end, F.col("last_words"))
     return (
-        rows.join(plan.join(last, "sources_key", "left"), "sources_key")
+        rows.join(plan, "sources_key")
         .select("row", "size", "sources_key", (F.col("passes") * F.col("size") + F.coalesce(part, F.lit(0))).alias("taken"))
     )
 
