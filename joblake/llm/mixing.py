@@ -146,7 +146,7 @@ def mix(
     up_to = Window.partitionBy("sources_key").orderBy("range")
     edge = (
         parts.withColumn("before", F.sum("words").over(up_to) - F.col("words"))
-        .join(rests, "sources_key")
+        .join(F.broadcast(rests), "sources_key")
         .filter("before < rest and rest <= before + words")
         .select("sources_key", "range", "before", "rest")
     )
@@ -164,7 +164,7 @@ def mix(
     here, end = F.struct("place", "id"), F.struct(F.col("last_place").alias("place"), F.col("last_id").alias("id"))
     part = F.when(F.col("last_place").isNull(), 0).when(here < end, F.col("size")).when(here == end, F.col("last_words"))
     return (
-        rows.join(plan, "sources_key")
+        rows.join(F.broadcast(plan), "sources_key")  # one row per set of sources, made on the driver
         .select("row", "size", "sources_key", (F.col("passes") * F.col("size") + F.coalesce(part, F.lit(0))).alias("taken"))
     )
 
