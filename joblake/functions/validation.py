@@ -335,5 +335,11 @@ def extras_of(column: str, f: M.Field) -> Column:
 
 
 def extras_map(column: str, f: M.Field) -> Column:
-    """Undeclared keys as one ``map<path, json text>`` (empty when none)."""
-    return F.map_from_entries(extras_of(column, f))
+    """Undeclared keys as one ``map<path, json text>`` (empty when none).
+
+    A key that itself holds a dot can spell the path of a nested one; of equal
+    paths the first stays, which is the one nearer the root.
+    """
+    entries = extras_of(column, f)
+    first = F.filter(entries, lambda e, i: F.array_position(F.transform(entries, lambda x: x["path"]), e["path"]) == i + 1)
+    return F.map_from_entries(first)

@@ -120,14 +120,14 @@ def split_failed_responses(landed: DataFrame) -> DataFrame:
     for a null body); a transport failure (null status) reads
     ``Transport error``.
     """
-    d = distinct_attempts(landed)
     status = F.col("status_code")
     failed = status.isNull() | (status >= 400)
     error = (
         F.when(status.isNull(), F.lit("Transport error"))
         .when(status >= 400, F.format_string("API Error %d: %s", status, F.coalesce(F.col("body"), F.lit(""))))
     )
-    return d.select("run_id", "request_id", "attempt", failed.alias("failed"), error.alias("error"))
+    # Copies go after the bodies of good attempts are out of the rows.
+    return distinct_attempts(landed.select(*ATTEMPT_KEY, failed.alias("failed"), error.alias("error")))
 
 
 def split_good_failed(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -138,20 +138,18 @@ def split_good_failed(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def failed_attempts(landed: DataFrame) -> DataFrame:
     """Failed attempts with their error text and raw row, for quarantine."""
-    d = distinct_attempts(landed)
     status = F.col("status_code")
     failed = status.isNull() | (status >= 400)
     error = F.when(status.isNull(), F.lit("Transport error")).otherwise(
         F.format_string("API Error %d: %s", status, F.coalesce(F.col("body"), F.lit("")))
     )
-    return d.filter(failed).withColumn("error", error)
+    return distinct_attempts(landed.filter(failed)).withColumn("error", error)
 
 
 def malformed_bodies(landed: DataFrame) -> DataFrame:
     """Successful attempts whose body is null, not JSON, or not a JSON object."""
-    d = distinct_attempts(landed).filter(is_success(F.col("status_code")))
-    p = parse_body(d)
-    return p.filter(~F.col("is_object")).select(
+    unreadable = parse_body(landed.filter(is_success(F.col("status_code")))).filter(~F.col("is_object"))
+    return distinct_attempts(unreadable.drop("doc")).select(
         "run_id",
         "request_id",
         "attempt",

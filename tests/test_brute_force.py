@@ -90,6 +90,7 @@ def test_limited_scan_matches_python(tables):
             for i, rec in enumerate(results):
                 if not brute.posting_errors(rec):
                     hits.append((r["page"], i, rec["uuid"], rec["title"]))
+        hits.sort(key=lambda h: h[:2])
         limit = limits[run_id]
         if limit:
             hits = hits[:limit]
