@@ -196,21 +196,23 @@ def skill_normalizer():
     return pandas_udf(normalize, T.StringType())
 
 
-def skill_demand_by_day(snapshots: DataFrame) -> DataFrame:
-    """Distinct postings asking for each normalized skill on every date.
+def skill_key(skill: Column) -> Column:
+    """Normalized skill name; only names beyond ASCII are worked on in Python.
 
-    Normalization needs Unicode NFKC, which has no built-in Spark function,
-    so it runs as a vectorized UDF over the *distinct* skill names only and
-    is joined back; the per-posting work stays in the JVM.
+    Unicode NFKC has no built-in Spark function and changes no ASCII text.
     """
-    skills = snapshots.select(
-        "crawl_date", "uuid", F.explode("skills.skill").alias("skill")
-    ).filter(F.col("skill").isNotNull())
-    names = skills.select("skill").distinct()
-    keys = names.select("skill", skill_normalizer()("skill").alias("skill_key")).filter(
-        F.col("skill_key").isNotNull() & (F.length("skill_key") > 0)
-    )
-    return skills.join(keys, "skill").groupBy("crawl_date", "skill_key").agg(
+    ascii_only = ~skill.rlike(r"[^\x00-\x7F]")
+    blanks = r"[\x09-\x0D\x1C-\x20]+"
+    plain = F.lower(F.trim(F.regexp_replace(skill, blanks, " ")))
+    other = skill_normalizer()(F.when(~ascii_only, skill))
+    return F.when(ascii_only, plain).otherwise(other)
+
+
+def skill_demand_by_day(snapshots: DataFrame) -> DataFrame:
+    """Distinct postings asking for each normalized skill on every date."""
+    skills = snapshots.select("crawl_date", "uuid", F.explode("skills.skill").alias("skill"))
+    keyed = skills.select("crawl_date", "uuid", skill_key(F.col("skill")).alias("skill_key"))
+    return keyed.filter(F.length("skill_key") > 0).groupBy("crawl_date", "skill_key").agg(
         F.count_distinct("uuid").alias("postings")
     )
 
@@ -226,8 +228,7 @@ def approx_distinct_postings_by_day(snapshots: DataFrame, rsd: float = 0.01) ->
 def listed_categories(df: DataFrame, categories: DataFrame) -> DataFrame:
     """Rows exploded to their distinct listed categories that are in the dimension."""
     exploded = df.select("*", F.explode(F.array_distinct("categories.category")).alias("category"))
-    dim = F.broadcast(categories.select("category", "category_index"))
-    return exploded.join(dim, "category")
+    return exploded.join(categories.select("category", "category_index"), "category")
 
 
 def salary_quantiles_by_category(snapshots: DataFrame, categories: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -3,7 +3,7 @@
 A sweep asks the board for every category in turn, page by page, and keeps
 the first copy of each posting.  Rebuilt on landed responses:
 
-1. :func:`sweep_pages` hash-partitions the landed search rows once by
+1. :func:`listing_outcomes` hash-partitions the landed search rows once by
    ``(run_id, category)``; outcome resolution per request and the ordered
    stop-rule window over the listing's pages both run on that partitioning,
    so page bodies move through one shuffle.
@@ -28,26 +28,13 @@ from joblake.sources import pages as P
 
 PAGE_SIZE = 100
 CAP = 10_000
-# Guard for collecting the category dimension into a literal: the list is a
-# fixed, small set of names; anything larger is not a category list.
-MAX_CATEGORIES = 10_000
-
-
-def category_rows(categories: DataFrame) -> list[tuple[str, int]]:
-    """The category dimension as ``(category, category_index)`` pairs, size-checked."""
-    rows = categories.select("category", "category_index").take(MAX_CATEGORIES + 1)
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"category list exceeds {MAX_CATEGORIES} rows")
-    return sorted((r["category"], int(r["category_index"])) for r in rows)
+SWEEP_COLUMNS = ["run_id", "uuid", "category", "category_index", "page", "pos", "title"]
 
 
 def with_category_grid(runs: DataFrame, categories: DataFrame) -> DataFrame:
-    """One row per run and category of the (small, fixed) category dimension."""
-    pairs = category_rows(categories)
-    grid = F.array(*[
-        F.struct(F.lit(c).alias("category"), F.lit(i).cast("int").alias("category_index")) for c, i in pairs
-    ]) if pairs else F.array().cast("array<struct<category:string,category_index:int>>")
-    return runs.select("*", F.inline(grid))
+    """One row per run and listed category; the list itself is one small array."""
+    listed = categories.select(F.collect_list(F.struct("category", "category_index"))).scalar()
+    return runs.withColumn("_listed", listed).select(*runs.columns, F.inline("_listed"))
 
 
 def stop_rule(page: Column, n_results: Column, total: Column, bound: Column, page_size: int = PAGE_SIZE) -> Column:
@@ -95,37 +82,85 @@ def trim_pages(landed: DataFrame, runs: DataFrame, cap: int = CAP, page_size: in
     return flagged.select("run_id", "request_id", "category", "page", "kept")
 
 
-def sweep_pages(landed: DataFrame, runs: DataFrame, categories: DataFrame,
-                cap: int = CAP, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Successful pages of sweep runs' listed categories that the sweep counts.
+def listing_outcomes(search: DataFrame, runs: DataFrame, categories: DataFrame) -> DataFrame:
+    """One outcome per request for listed categories of sweep runs, hash-partitioned by listing.
 
-    The landed rows are hash-partitioned once by ``(run_id, category)``.
-    Outcome resolution (a window per request within the listing) and the
-    stop-rule window over the listing's pages both run on that partitioning,
-    so a page body is shuffled once.  A listing holds at most about
+    The landed rows move once, by ``(run_id, category)``.  Outcome resolution
+    (a window per request within the listing) and windows over the listing's
+    pages all run on that partitioning.  A listing holds at most about
     ``cap / page_size`` pages, so no task receives an unbounded group even
     when one category dominates.
     """
-    search = (
-        landed.filter((F.col("endpoint") == "search") & ~F.col("is_probe") & F.col("category").isNotNull())
-        .join(runs.filter(F.col("mode") == "sweep").select("run_id"), "run_id", "left_semi")
-        .join(F.broadcast(categories.select("category", "category_index")), "category")
+    listed = (
+        search.join(runs.filter(F.col("mode") == "sweep").select("run_id"), "run_id", "left_semi")
+        .join(categories.select("category", "category_index"), "category")
         .repartition("run_id", "category")
     )
-    o = L.outcomes(search, clustered_by=("category",)).filter(F.col("succeeded"))
-    p = P.with_page_fields(L.parse_body(o))
-    stop = F.when(F.col("is_object"), stop_rule(F.col("page"), F.col("n_results"), F.col("page_total"),
-                                                  F.lit(cap), page_size))
+    return L.outcomes(listed, clustered_by=("category",))
+
+
+def _past_stop(usable: Column, cap: int, page_size: int) -> Column:
+    """The page comes after a ``usable`` page that ended its listing."""
+    stop = F.when(usable, stop_rule(F.col("page"), F.col("n_results"), F.col("page_total"), F.lit(cap), page_size))
     earlier = (
         Window.partitionBy("run_id", "category").orderBy("page")
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    flagged = p.withColumn(
-        "kept", F.col("is_object") & ~F.coalesce(F.bool_or(stop).over(earlier), F.lit(False))
-    )
+    return F.coalesce(F.bool_or(stop).over(earlier), F.lit(False))
+
+
+def sweep_pages(landed: DataFrame, runs: DataFrame, categories: DataFrame,
+                cap: int = CAP, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Successful pages of sweep runs' listed categories that the sweep counts."""
+    search = landed.filter((F.col("endpoint") == "search") & ~F.col("is_probe") & F.col("category").isNotNull())
+    o = listing_outcomes(search, runs, categories).filter(F.col("succeeded"))
+    p = P.with_page_fields(L.parse_body(o))
+    flagged = p.withColumn("kept", F.col("is_object") & ~_past_stop(F.col("is_object"), cap, page_size))
     return flagged.filter(F.col("kept"))
 
 
+class CrawlFault(RuntimeError):
+    """A sweep met a failed request, an unreadable page or an invalid record in strict mode."""
+
+
+def first_faults(landed: DataFrame, runs: DataFrame, categories: DataFrame,
+                 cap: int = CAP, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Per sweep run: whether it completes without a fault, else the first fault in crawl order.
+
+    A sweep probes every category first, then fetches pages category by
+    category.  ``fault`` is ``request`` (no success), ``body`` (unreadable, or
+    totals that are no whole numbers) or ``record`` (an invalid hit at ``pos``).
+    """
+    search = landed.filter((F.col("endpoint") == "search") & F.col("category").isNotNull())
+    p = P.with_page_fields(L.parse_body(listing_outcomes(search, runs, categories)))
+    readable = F.col("succeeded") & F.col("is_object")
+    p = p.withColumn("past_stop", _past_stop(readable & ~F.col("is_probe"), cap, page_size))
+    totals = F.col("page_total").isNotNull() & F.col("count_without_filters").isNotNull()
+    page_fault = F.when(~F.col("succeeded"), "request").when(~(F.col("is_object") & totals), "body")
+    p = p.filter(F.col("is_probe") | ~F.col("past_stop")).withColumn("page_fault", page_fault)
+    p = p.withColumn("results", F.when(F.col("page_fault").isNull(), F.col("results")))
+
+    hits = P.explode_hits(p, "category_index", "page_fault", keep_empty=True)
+    invalid = F.col("pos").isNotNull() & ~F.col("valid")
+    met = hits.withColumn("fault", F.coalesce("page_fault", F.when(invalid, F.lit("record")))).filter("fault is not null")
+    place = F.struct((~F.col("is_probe")).alias("step"), "category_index", "page", "request_id", "pos",
+                     "fault", "is_probe", "category")
+    first = met.groupBy("run_id").agg(F.min(place).alias("at"))
+    return runs.filter(F.col("mode") == "sweep").select("run_id").join(first, "run_id", "left").select(
+        "run_id", F.col("at").isNull().alias("completed"),
+        "at.fault", "at.is_probe", "at.category", "at.page", "at.request_id", "at.pos",
+    )
+
+
+def require_complete(landed: DataFrame, runs: DataFrame, categories: DataFrame) -> None:
+    """Strict mode: raise :class:`CrawlFault` naming the first fault of an incomplete sweep."""
+    met = first_faults(landed, runs, categories).filter(~F.col("completed")).orderBy("run_id").first()
+    if met:
+        where = f"{met['category']}, page {met['page']}, request {met['request_id']}"
+        record = "" if met["pos"] is None else f", record {met['pos']}"
+        raise CrawlFault(f"run {met['run_id']} ends at an invalid {met['fault']}: {where}{record}")
+
+
 def counted_hits(landed: DataFrame, runs: DataFrame, categories: DataFrame,
                  cap: int = CAP, page_size: int = PAGE_SIZE) -> DataFrame:
     """Validated hits of sweep runs on the pages the sweep counts, before dedup."""
@@ -154,17 +189,20 @@ def kept_counts(landed: DataFrame, runs: DataFrame, categories: DataFrame,
     return hits.groupBy("run_id").agg(F.count_distinct("uuid").alias("fetched_count"))
 
 
+def first_copies(hits: DataFrame) -> DataFrame:
+    """The postings a sweep keeps: the first valid copy of each among its counted hits."""
+    return dedup_first_seen(hits.filter(F.col("valid")))
+
+
 def sweep_kept(landed: DataFrame, runs: DataFrame, categories: DataFrame,
                cap: int = CAP, page_size: int = PAGE_SIZE) -> DataFrame:
     """Kept hits of every sweep run with page context (request, fetch time, item)."""
-    hits = counted_hits(landed, runs, categories, cap, page_size).filter(F.col("valid"))
-    return dedup_first_seen(hits)
+    return first_copies(counted_hits(landed, runs, categories, cap, page_size))
 
 
 def sweep_categories(landed: DataFrame, runs: DataFrame, categories: DataFrame,
                      cap: int = CAP, page_size: int = PAGE_SIZE) -> DataFrame:
-    kept = sweep_kept(landed, runs, categories, cap, page_size)
-    return kept.select("run_id", "uuid", "category", "category_index", "page", "pos", "title")
+    return sweep_kept(landed, runs, categories, cap, page_size).select(*SWEEP_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -245,19 +283,6 @@ def cap_loss_report(report: DataFrame, hits: DataFrame, cap: int = CAP) -> DataF
     )
 
 
-def exclude_seen(hits: DataFrame, seen: DataFrame) -> DataFrame:
-    """Hits whose ``uuid`` is not among the ``uuid`` values of ``seen`` (exact text)."""
-    return hits.join(seen.select("uuid").distinct(), "uuid", "left_anti")
-
-
-def union_batches(*frames: DataFrame) -> DataFrame:
-    """UNION ALL by column name; columns missing from a frame are filled with nulls."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def cap_per_category(postings: DataFrame, cap: int = CAP, page_size: int = PAGE_SIZE,
                      salt_buckets: int = 64) -> DataFrame:
     """The top ``cap`` rows of each category, newest first, with ``page`` and ``pos``.
@@ -297,7 +322,7 @@ def sweep_postings(postings: DataFrame, categories: DataFrame, cap: int = CAP, p
         F.array_distinct(F.flatten(F.collect_list("categories.category"))).alias("names"),
     )
     expanded = keyed.select("uuid", "sort_key", F.explode("names").alias("category")).join(
-        F.broadcast(categories.select("category", "category_index")), "category"
+        categories.select("category", "category_index"), "category"
     )
     capped = cap_per_category(expanded, cap, page_size)
     return dedup_first_seen(capped, keys=("uuid",), order=("category_index", "page", "pos"))

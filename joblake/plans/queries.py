@@ -10,9 +10,10 @@ they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from joblake.operators import limited as LM
@@ -39,9 +40,31 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 # --- the sweep and its reports ------------------------------------------------
 
-def sweep_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Capped, deduplicated postings of every sweep run, first valid copy in arrival order."""
-    return S.sweep_categories(*_inputs(spark, data_dir))
+def sweep_categories(spark: SparkSession, data_dir: str, quarantine: str | None = None,
+                     strict: bool = False) -> DataFrame:
+    """Capped, deduplicated postings of every sweep run, first valid copy in arrival order.
+
+    Failed search requests (with the client's error text) and invalid records
+    (with reasons) are written to the folder ``quarantine``, by default one in
+    the session's work folder.  With ``strict`` a sweep with such a fault raises
+    an error before anything is written.
+    """
+    landed, runs, cats = _inputs(spark, data_dir)
+    if strict:
+        S.require_complete(landed, runs, cats)
+    checked = S.counted_hits(landed, runs, cats).select(
+        *S.SWEEP_COLUMNS, "request_id", "valid", "errors", F.when(~F.col("valid"), F.col("item")).alias("item"))
+    hits = stage(checked, "checked_hits")
+    quarantine = quarantine or new_work_dir(spark, "quarantine")
+    swept = landed.filter(F.col("endpoint") == "search").join(runs.filter(F.col("mode") == "sweep"), "run_id", "left_semi")
+    SJ.write_table(L.failed_attempts(swept), os.path.join(quarantine, "failed_responses"))
+    SJ.write_table(SJ.rejected_hits(hits), os.path.join(quarantine, "rejected_records"))
+    return S.first_copies(hits).select(*S.SWEEP_COLUMNS)
+
+
+def strict_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sweep run: whether it completes in strict mode, or the fault at which it ends."""
+    return S.first_faults(*_inputs(spark, data_dir))
 
 
 def category_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +78,19 @@ def collect_postings_limited(spark: SparkSession, data_dir: str) -> DataFrame:
     return LM.collect_postings_limited(landed, runs)
 
 
+def collect_filtered_postings(spark: SparkSession, data_dir: str, summary: str | None = None) -> DataFrame:
+    """Postings that each crawl with a category filter delivered, newest first, up to its row limit.
+
+    Each crawl's fetched count, duration and interruption, also of crawls
+    without hits, are written to ``summary``, by default in the work folder.
+    """
+    runs = TB.filtered_runs(spark, data_dir)
+    kept = stage(LM.collect_filtered_postings(TB.filtered_responses(spark, data_dir), runs), "filtered_postings")
+    counts = kept.groupBy("run_id").agg(F.count("*").alias("fetched_count"))
+    SJ.write_table(PR.crawl_summary(runs, counts), summary or new_work_dir(spark, "filtered_summary"))
+    return kept
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crawl run: postings fetched, duration and its display text, interrupted."""
     landed, runs, cats = _inputs(spark, data_dir)
@@ -166,9 +202,8 @@ def malformed_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful attempts whose body is not a readable JSON object; also quarantined."""
     landed = TB.landed_responses(spark, data_dir)
     out = os.path.join(new_work_dir(spark, "quarantine"), "malformed_bodies")
-    bad = L.malformed_bodies(landed)
-    SJ.write_table(bad, out)
-    return spark.read.parquet(out)
+    SJ.write_table(L.malformed_bodies(landed), out)
+    return spark.read.parquet(out).drop("body")
 
 
 def attempt_failure_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,20 +396,15 @@ def snapshot_dedup_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return SN.snapshot_dedup_day(TB.posting_snapshots(spark, data_dir))
 
 
-def snapshot_delete_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete dates filled in; the affected snapshot dates are rewritten with them."""
+def snapshot_delete_dates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Delete dates filled in; the snapshot dates that gain one are rewritten under ``output``."""
     snaps = TB.posting_snapshots(spark, data_dir)
-    deletes = SN.snapshot_delete_dates(snaps)
-    out = os.path.join(new_work_dir(spark, "snapshot_delete_dates"), "jobs")
-    rewritten = snaps.drop("delete_date").join(deletes, ["crawl_date", "uuid"])
-    (
-        rewritten.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "zstd")
-        .partitionBy("crawl_date")
-        .parquet(out)
-    )
-    return spark.read.parquet(out).select("crawl_date", "uuid", "delete_date").distinct()
+    deletes = stage(SN.snapshot_delete_dates(snaps), "delete_dates")
+    gone = deletes.filter(F.col("delete_date").isNotNull())
+    affected = snaps.join(gone.select("crawl_date").distinct(), "crawl_date", "left_semi")
+    dated = affected.drop("delete_date").join(gone, ["crawl_date", "uuid"], "left")
+    SJ.write_snapshot(SJ.without_extras(dated), output or new_work_dir(spark, "snapshot_delete_dates"))
+    return deletes
 
 
 def snapshot_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -443,14 +473,25 @@ def daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return SJ.read_snapshot(spark, jobs).select("crawl_date", "uuid", "title", "delete_date")
 
 
-def observe_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed attempts per run and endpoint, counted through an observation while resolving outcomes.
+def publish_snapshot_date(spark: SparkSession, data_dir: str, date: dt.date | None = None) -> DataFrame:
+    """One date's crawl published into the snapshot history; ``date`` defaults to the latest crawl date."""
+    out = new_work_dir(spark, "publish_snapshot_date")
+    SJ.write_snapshot(SJ.without_extras(TB.posting_snapshots(spark, data_dir)), os.path.join(out, "jobs"))
+    if date is None:
+        crawls = TB.crawl_runs(spark, data_dir).filter(F.col("mode").isin("sweep", "limited"))
+        date = crawls.agg(F.max("crawl_date")).first()[0]
+    jobs = SJ.run_daily_snapshot(spark, data_dir, out, dates=[date] if date else [])
+    return SJ.read_snapshot(spark, jobs).select("crawl_date", "uuid", "title", "delete_date")
 
-    The observed frame reports the number of distinct attempts to the caller
-    as a side result of the one pass that resolves outcomes.
+
+def observe_counts(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
+    """Requests and successes per run and endpoint; ``observation`` reports the landed attempts read.
+
+    The caller's observation is filled by the first action on the result, in
+    the same pass: ``observation.get["rows"]`` is the number of distinct attempts.
     """
-    landed = TB.landed_responses(spark, data_dir)
-    observed, _ = PR.observe_counts(L.distinct_attempts(landed))
+    attempts = L.distinct_attempts(TB.landed_responses(spark, data_dir).drop("body"))
+    observed = PR.observe_counts(attempts, observation or Observation("attempts"))
     return L.outcomes(observed).groupBy("run_id", "endpoint").agg(
         F.count("*").alias("requests"), F.count_if("succeeded").alias("succeeded")
     )

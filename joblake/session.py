@@ -5,10 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
 
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "joblake") -> SparkSession:
@@ -48,7 +52,28 @@ def work_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under :func:`work_root`."""
-    return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    made = _temporary.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_work(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block the work folders that jobs made inside it.
+
+    Results are read lazily from staged tables, so write or collect them inside the block.
+    """
+    made: list[str] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 def stage(df, name: str):

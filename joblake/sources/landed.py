@@ -147,14 +147,10 @@ def failed_attempts(landed: DataFrame) -> DataFrame:
 
 
 def malformed_bodies(landed: DataFrame) -> DataFrame:
-    """Successful attempts whose body is null, not JSON, or not a JSON object."""
+    """Successful attempts whose body is null, not JSON, or not a JSON object, with that ``body``."""
     unreadable = parse_body(landed.filter(is_success(F.col("status_code")))).filter(~F.col("is_object"))
     return distinct_attempts(unreadable.drop("doc")).select(
-        "run_id",
-        "request_id",
-        "attempt",
-        "endpoint",
-        F.char_length("body").cast("int").alias("body_chars"),
+        *ATTEMPT_KEY, "endpoint", F.char_length("body").cast("int").alias("body_chars"), "body"
     )
 
 

@@ -69,14 +69,16 @@ def scan_search_pages(landed: DataFrame) -> DataFrame:
     )
 
 
-def explode_hits(pages: DataFrame, *keep: str) -> DataFrame:
+def explode_hits(pages: DataFrame, *keep: str, keep_empty: bool = False) -> DataFrame:
     """One row per posting element of ``pages`` with its validation result.
 
     Adds ``pos``, ``item`` (VARIANT), ``uuid`` and ``title`` (text when they
-    are strings), ``errors`` (failing field paths) and ``valid``.
+    are strings), ``errors`` (failing field paths) and ``valid``.  With
+    ``keep_empty`` a page without elements keeps one row, whose ``pos`` is null.
     """
     cols = list(dict.fromkeys([*PAGE_COLUMNS, "page_total", *keep]))
-    exploded = pages.select(*cols, F.posexplode("results").alias("pos", "item"))
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    exploded = pages.select(*cols, explode("results").alias("pos", "item"))
     item = F.col("item")
     errors = V.errors_of("item", M.POSTING)
     return exploded.select(

@@ -42,6 +42,16 @@ CRAWL_RUNS = T.StructType([
     T.StructField("rate_limit", T.DoubleType()),
 ])
 
+# Crawls with a category filter, and their responses (as LANDED_RESPONSES).
+FILTERED_RUNS = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("categories", T.ArrayType(T.StringType())),
+    T.StructField("row_limit", T.LongType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("ended_at", T.TimestampType()),
+    T.StructField("interrupted", T.BooleanType()),
+])
+
 CATEGORY_LIST = T.StructType([
     T.StructField("category", T.StringType()),
     T.StructField("category_index", T.IntegerType()),
@@ -59,6 +69,8 @@ SCHEMAS = {
     "crawl_runs": CRAWL_RUNS,
     "category_list": CATEGORY_LIST,
     "posting_snapshots": POSTING_SNAPSHOTS,
+    "filtered_responses": LANDED_RESPONSES,
+    "filtered_runs": FILTERED_RUNS,
 }
 
 
@@ -88,3 +100,11 @@ def category_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posting_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "posting_snapshots")
+
+
+def filtered_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "filtered_responses")
+
+
+def filtered_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "filtered_runs")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+from joblake.operators import sweep as S
 from joblake.plans import queries as Q
+from joblake.sources import tables as TB
 
 
 def _plan(df) -> str:
@@ -12,7 +14,9 @@ def _plan(df) -> str:
 
 
 def test_sweep_scan_is_pruned_and_filtered(spark, data_root):
-    plan = _plan(Q.sweep_categories(spark, os.path.join(data_root, "sf0.01")))
+    data = os.path.join(data_root, "sf0.01")
+    plan = _plan(S.sweep_categories(
+        TB.landed_responses(spark, data), TB.crawl_runs(spark, data), TB.category_list(spark, data)))
     assert "PushedFilters: [IsNotNull(endpoint), IsNotNull(is_probe), EqualTo(endpoint,search)" in plan
     assert "page_size" not in plan.split("ReadSchema")[1].split("\n")[0]
     # Outcome and stop-rule windows share the (run_id, category) partitioning: body rows move once.
