@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from joblake.functions import models as M
 
 TOP_COMPANIES = 10
 
@@ -157,6 +158,39 @@ def posting_change_log(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def version_fingerprint(columns: list[str]) -> Column:
+    """Digest of everything in a snapshot row but its dates, scores and application count."""
+    volatile = {"crawl_date", "delete_date", "metadata", *M.SCORE_NAMES}
+    kept = [F.col(c) for c in columns if c not in volatile]
+    metadata = F.col("metadata").dropFields("totalNumberJobApplication").alias("metadata")
+    return F.sha2(F.to_json(F.struct(*kept, metadata), {"ignoreNullFields": "false"}), 256)
+
+
+def posting_versions(snapshots: DataFrame) -> DataFrame:
+    """One full row per posting and stretch of snapshot dates on which its record stayed the same.
+
+    Adds ``version`` (1-based per posting), ``valid_from``, ``valid_to`` and
+    ``is_current``.  An absence on a snapshot date ends a stretch.  Rows move
+    once, by posting; all windows use that partitioning.
+    """
+    dates = snapshot_dates(snapshots).select("crawl_date", "date_idx")
+    days = dedup_day(snapshots.repartition("uuid")).join(F.broadcast(dates), "crawl_date")
+    days = days.withColumn("_print", version_fingerprint(snapshots.columns))
+    by_date = Window.partitionBy("uuid").orderBy("crawl_date")
+    days = days.withColumns({
+        "_same": (F.lag("_print").over(by_date) == F.col("_print"))
+        & (F.lag("date_idx").over(by_date) == F.col("date_idx") - 1),
+        "_before": F.lag("crawl_date").over(by_date),
+        "_last": F.max("crawl_date").over(Window.partitionBy("uuid")),
+    })
+    starts = days.filter(~F.coalesce("_same", F.lit(False))).withColumns({
+        "version": F.row_number().over(by_date),
+        "valid_to": F.coalesce(F.lead("_before").over(by_date), F.col("_last")),
+    })
+    return starts.withColumn("is_current", F.col("valid_to") == latest_date(snapshots)).withColumnRenamed(
+        "crawl_date", "valid_from").drop("date_idx", "delete_date", "_print", "_same", "_before", "_last")
+
+
 def category_daily_counts(snapshots: DataFrame) -> DataFrame:
     """Distinct postings per date and listed category text (any name)."""
     cats = snapshots.select("crawl_date", "uuid", F.explode("categories.category").alias("category"))

@@ -321,6 +321,13 @@ def enrich_with_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.enrich_with_details(S.sweep_categories(landed, runs, cats), N.chosen_details(landed))
 
 
+def details_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work list of the next detail crawl: the latest sweep's postings without an up-to-date detail."""
+    landed, runs, cats = _inputs(spark, data_dir)
+    latest = runs.filter(F.col("mode") == "sweep").orderBy(F.desc("started_at"), F.desc("run_id")).limit(1)
+    return N.details_to_fetch(S.sweep_kept(landed, latest, cats), N.chosen_details(landed))
+
+
 def detail_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sweep run: kept postings with a detail record, and 404 detail requests."""
     landed, runs, cats = _inputs(spark, data_dir)
@@ -422,6 +429,15 @@ def posting_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return SN.posting_change_log(TB.posting_snapshots(spark, data_dir))
 
 
+def posting_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact history: the versions of every posting; full records are in the written table."""
+    versions = stage(SN.posting_versions(TB.posting_snapshots(spark, data_dir)), "posting_versions")
+    return versions.select(
+        "uuid", "version", "valid_from", "valid_to", "is_current", "title",
+        F.col("salary.minimum").alias("salary_minimum"), F.col("salary.maximum").alias("salary_maximum"),
+    )
+
+
 def merge_current_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current-postings table built by merging snapshot dates, then re-merging the latest date."""
     snaps = TB.posting_snapshots(spark, data_dir)

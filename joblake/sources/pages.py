@@ -212,6 +212,7 @@ def valid_details(landed: DataFrame) -> DataFrame:
         V.array_size(V.as_array(V.child(doc, "skills"))).alias("skill_count"),
         V.array_size(V.as_array(V.child(doc, "screeningQuestions"))).alias("question_count"),
         F.char_length(description).cast("int").alias("description_chars"),
+        V.string_value(V.child(V.child(doc, "metadata"), "updatedAt")).alias("updated_at"),
     )
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
+import tempfile
 
 from joblake.sources import tables as TB
 
@@ -37,3 +39,22 @@ def runs(spark, rows):
 
 def categories(spark, names):
     return spark.createDataFrame([(n, i + 1) for i, n in enumerate(names)], TB.CATEGORY_LIST)
+
+
+def metadata(updated_at: str) -> dict:
+    return {"jobPostId": "J", "isHideHiringEmployerName": False, "isPostedOnBehalf": False,
+            "totalNumberJobApplication": 1, "updatedAt": updated_at, "newPostingDate": updated_at,
+            "jobDetailsUrl": "u", "isHideSalary": False}
+
+
+def snapshot(spark, rows):
+    """Snapshot rows from dicts; columns that are not given are null."""
+    return spark.createDataFrame(rows, TB.POSTING_SNAPSHOTS)
+
+
+def tables_folder(**tables) -> str:
+    """A fresh folder with one Parquet table per keyword."""
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name, df in tables.items():
+        df.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
