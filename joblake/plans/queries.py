@@ -228,10 +228,9 @@ def scan_company_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven code lists as one long table; rejected items go to quarantine."""
-    landed = TB.landed_responses(spark, data_dir)
-    out = new_work_dir(spark, "quarantine")
-    SJ.write_table(P.code_list_items(landed).filter(~F.col("valid")), os.path.join(out, "rejected_codes"))
-    return P.scan_code_lists(landed)
+    items = stage(P.code_list_items(TB.landed_responses(spark, data_dir)), "code_list_items")
+    SJ.write_table(items.filter(~F.col("valid")), os.path.join(new_work_dir(spark, "quarantine"), "rejected_codes"))
+    return P.valid_codes(items)
 
 
 def validate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,10 +255,10 @@ def validate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_job_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every successful detail response checked against the detail model; rejects quarantined."""
-    landed = TB.landed_responses(spark, data_dir)
-    out = new_work_dir(spark, "quarantine")
-    SJ.write_table(P.rejected_details(landed), os.path.join(out, "rejected_details"))
-    return P.validate_job_details(landed)
+    checked = stage(P.checked_details(TB.landed_responses(spark, data_dir)), "checked_details")
+    rejected = checked.filter(~F.col("valid")).drop("valid")
+    SJ.write_table(rejected, os.path.join(new_work_dir(spark, "quarantine"), "rejected_details"))
+    return checked.drop("raw")
 
 
 def validate_companies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,21 +152,17 @@ def detail_outcomes(landed: DataFrame) -> DataFrame:
     return L.parsed_outcomes(landed, "detail", objects_only=False)
 
 
-def validate_job_details(landed: DataFrame) -> DataFrame:
-    """Every successful detail outcome: valid flag and failing paths (``body`` when unreadable)."""
+def checked_details(landed: DataFrame) -> DataFrame:
+    """Every successful detail outcome: valid flag, failing paths (``body`` when unreadable), raw text of rejects."""
     d = detail_outcomes(landed)
     errors = F.when(F.col("is_object"), V.errors_of("doc", M.DETAIL)).otherwise(F.array(F.lit("body")))
-    return d.select("run_id", "request_id", errors.alias("errors")).select(
-        "run_id", "request_id", (F.size("errors") == 0).alias("valid"), "errors"
-    )
+    checked = d.select("run_id", "request_id", errors.alias("errors"), "body")
+    valid = F.size("errors") == 0
+    return checked.select("run_id", "request_id", valid.alias("valid"), "errors", F.when(~valid, F.col("body")).alias("raw"))
 
 
-def rejected_details(landed: DataFrame) -> DataFrame:
-    d = detail_outcomes(landed)
-    errors = F.when(F.col("is_object"), V.errors_of("doc", M.DETAIL)).otherwise(F.array(F.lit("body")))
-    return d.select("run_id", "request_id", errors.alias("errors"), F.col("body").alias("raw")).filter(
-        F.size("errors") > 0
-    )
+def validate_job_details(landed: DataFrame) -> DataFrame:
+    return checked_details(landed).drop("raw")
 
 
 def conform_details(landed: DataFrame) -> DataFrame:
@@ -300,7 +296,10 @@ def code_list_items(landed: DataFrame) -> DataFrame:
     return p.select("run_id", "request_id", F.inline(F.concat(*lists)))
 
 
-def scan_code_lists(landed: DataFrame) -> DataFrame:
+def valid_codes(items: DataFrame) -> DataFrame:
     """Valid code-list items as ``(list_name, code, label, code_number)``, once each."""
-    items = code_list_items(landed).filter(F.col("valid"))
-    return items.select("list_name", "code", "label", "code_number").distinct()
+    return items.filter(F.col("valid")).select("list_name", "code", "label", "code_number").distinct()
+
+
+def scan_code_lists(landed: DataFrame) -> DataFrame:
+    return valid_codes(code_list_items(landed))

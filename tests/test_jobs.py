@@ -105,6 +105,23 @@ def test_rows(spark, crawl, job, expected):
     assert sorted((tuple(r) for r in job(spark, crawl).collect()), key=repr) == sorted(expected, key=repr)
 
 
+def test_details_land_late_or_never(spark):
+    """The lowest successful attempt counts in whatever file it lands; attempts past the third are failures."""
+    def detail(title):
+        return json.dumps({"uuid": "u", "title": title})
+
+    files = [[row("r", "late", endpoint="detail", attempt=2, body=detail("second")),
+              row("r", "never", endpoint="detail", attempt=3, body=detail("third"))],
+             [row("r", "late", endpoint="detail", attempt=1, body=detail("first")),
+              row("r", "never", endpoint="detail", attempt=3, body=detail("third")),
+              row("r", "fourth", endpoint="detail", attempt=4, body=detail("fourth"))]]
+    data = tables_folder()
+    for rows in files:
+        landed(spark, rows).coalesce(1).write.mode("append").parquet(os.path.join(data, "landed_responses.parquet"))
+    got = {(r["request_id"], r["state"], r["title"]) for r in stream_ingest_details(spark, data).collect()}
+    assert got == {("late", "stored", "first"), ("never", "stored", "third"), ("fourth", "failed", None)}
+
+
 def test_sweep_quarantine_and_strict_mode(spark, crawl):
     out = os.path.join(work_root(spark), "sweep-quarantine")
     kept = {r["uuid"] for r in Q.sweep_categories(spark, crawl, quarantine=out).collect()}

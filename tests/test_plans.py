@@ -6,6 +6,7 @@ import os
 
 from joblake.operators import sweep as S
 from joblake.plans import queries as Q
+from joblake.sources import landed as L
 from joblake.sources import tables as TB
 
 
@@ -44,3 +45,14 @@ def test_snapshot_jobs_avoid_single_task_windows(spark, data_root):
 def test_page_of_search_is_a_top_k(spark, data_root):
     plan = _plan(Q.search_jobs(spark, os.path.join(data_root, "sf0.01")))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_good_bodies_are_not_shuffled(spark, data_root):
+    """Only the flag and the error text of an attempt reach the removal of copies."""
+    plan = L.split_failed_responses(TB.landed_responses(spark, os.path.join(data_root, "sf0.01")))
+    below = _plan(plan).split("Exchange")[1]
+    projected = next(line for line in below.splitlines() if "Project" in line)
+    assert "AS error" in projected and "body#" not in projected.split("Project [")[1].split("CASE WHEN")[0]
+    for line in _plan(plan).splitlines():
+        if "Aggregate" in line:
+            assert "body" not in line
