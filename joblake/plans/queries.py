@@ -20,6 +20,7 @@ from joblake.operators import limited as LM
 from joblake.operators import model_fit as MF
 from joblake.operators import nested as N
 from joblake.operators import progress as PR
+from joblake.operators import related as RE
 from joblake.operators import search as SE
 from joblake.operators import snapshots as SN
 from joblake.operators import sweep as S
@@ -464,6 +465,11 @@ def skill_demand_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return SN.skill_demand_by_day(TB.posting_snapshots(spark, data_dir))
 
 
+def related_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every latest posting, the five others that ask for the most similar skills."""
+    return RE.related_postings(TB.posting_snapshots(spark, data_dir))
+
+
 def approx_distinct_postings_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct postings and companies per date."""
     return SN.approx_distinct_postings_by_day(TB.posting_snapshots(spark, data_dir))
