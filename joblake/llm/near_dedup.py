@@ -23,7 +23,7 @@ left out for the size of its bucket.  Two texts at a similarity of 0.85 share no
 bucket with a probability of 4e-5, closer ones with less.
 
 Null texts count as empty.  Rows with a null id are never linked.  Repeated rows
-have equal sets and fall into one class.
+have equal sets and fall into one class; different texts under one id are linked.
 """
 
 from __future__ import annotations
@@ -204,13 +204,15 @@ def find_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", per
     classes = full.groupBy("set").agg(F.min("id").alias("class"))
     members = cut(full.join(classes, "set").select("id", "class"))
     named = members.filter("id = class").select("id").distinct()
-    heads = cut(full.join(named, "id").dropDuplicates(["id"]).select("id", "n_shingles", "bands", "sketch"))
+    heads = cut(full.join(named, "id").dropDuplicates(["id", "set"]).select("id", "n_shingles", "bands", "sketch"))
 
     buckets = heads.select("id", F.explode("bands").alias("key"))
     first = cut(buckets.groupBy("key").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("n")).filter("n > 1"))
     shared = cut(buckets.join(first, "key").select("key", "id", "b", "n"))
     star = cut(shared.filter("id <> b").select(F.col("id").alias("a"), "b").distinct())
-    links = cut(confirm(star, texts, percent))
+    repeated = members.groupBy("id").agg(F.min("class").alias("b"), F.max("class").alias("top")).filter("b <> top")
+    same_id = members.join(repeated.select("id", "b"), "id").filter("class <> b").select(F.col("class").alias("a"), "b")
+    links = cut(confirm(star, texts, percent).unionByName(same_id))
     labels = smallest_reachable(links)
 
     labelled = shared.join(labels, F.col("id") == F.col("node"), "left").select(
