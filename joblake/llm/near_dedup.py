@@ -46,6 +46,7 @@ BANDS, ROWS = 32, 8
 SLOTS = 1 << 20
 TILE = 1024
 MARGIN = 0.09
+LARGE = 0.001
 _ODD = np.random.default_rng(5).integers(1 << 62, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -193,6 +194,18 @@ def _join_groups(percent: int):
     return tiles
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined with ``groups``, which has one row per key and the number ``n`` of its rows.
+
+    Groups with more than a ``LARGE`` share of all rows, of which there are fewer
+    than ``1 / LARGE``, are joined by broadcast, so that none lands in one task.
+    """
+    limit = LARGE * (groups.agg(F.sum("n")).first()[0] or 0)
+    large = F.broadcast(groups.filter(F.col("n") > limit))
+    others = rows.join(large, key, "left_anti").join(groups.filter(F.col("n") <= limit), key)
+    return rows.join(large, key).unionByName(others)
+
+
 def find_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", percent: int = PERCENT) -> DataFrame:
     """One row per document: ``id, n_shingles, component_id`` (the smallest id it is linked with, through others too).
 
@@ -201,14 +214,14 @@ def find_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", per
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     rows = cut(texts.mapInArrow(_sketch, "id long, n_shingles long, set binary, bands array<long>, sketch binary"))
     full = rows.filter("set is not null and id is not null")
-    classes = full.groupBy("set").agg(F.min("id").alias("class"))
-    members = cut(full.join(classes, "set").select("id", "class"))
+    classes = cut(full.groupBy("set").agg(F.min("id").alias("class"), F.count(F.lit(1)).alias("n")))
+    members = cut(join_groups(full.select("id", "set"), classes, "set").select("id", "class"))
     named = members.filter("id = class").select("id").distinct()
     heads = cut(full.join(named, "id").dropDuplicates(["id", "set"]).select("id", "n_shingles", "bands", "sketch"))
 
     buckets = heads.select("id", F.explode("bands").alias("key"))
     first = cut(buckets.groupBy("key").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("n")).filter("n > 1"))
-    shared = cut(buckets.join(first, "key").select("key", "id", "b", "n"))
+    shared = cut(join_groups(buckets, first, "key").select("key", "id", "b", "n"))
     star = cut(shared.filter("id <> b").select(F.col("id").alias("a"), "b").distinct())
     repeated = members.groupBy("id").agg(F.min("class").alias("b"), F.max("class").alias("top")).filter("b <> top")
     same_id = members.join(repeated.select("id", "b"), "id").filter("class <> b").select(F.col("class").alias("a"), "b")
