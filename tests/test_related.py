@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 from collections import defaultdict
 
 import pytest
@@ -35,8 +36,8 @@ def _check(snapshots, k: int = 5) -> float:
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
-def test_nearly_all_similarity_is_found(spark, data_root, name):
-    assert _check(TB.posting_snapshots(spark, os.path.join(data_root, name))) >= 0.98
+def test_all_similarity_is_found(spark, data_root, name):
+    assert _check(TB.posting_snapshots(spark, os.path.join(data_root, name))) == pytest.approx(1)
 
 
 def _posting(uuid, *skills, date="2026-04-02", updated="2026-04-01T00:00:00.000Z"):
@@ -44,10 +45,17 @@ def _posting(uuid, *skills, date="2026-04-02", updated="2026-04-01T00:00:00.000Z
             "skills": [{"uuid": "s", "skill": s} for s in skills]}
 
 
+def test_long_lists_find_their_best_partners_among_many_short_ones(spark):
+    """Made-up postings: lists of 1 to 8 skills out of few, so that every skill and most groups of skills are popular."""
+    draw = random.Random(4)
+    rows = [_posting(f"p{i}", *draw.sample([f"skill {j}" for j in range(12)], draw.randint(1, 8))) for i in range(900)]
+    assert _check(snapshot(spark, rows)) == pytest.approx(1)
+
+
 def test_long_lists_popular_skills_and_spelling(spark):
     """Made-up postings: groups of long similar lists that all share one skill."""
     rows = [_posting(f"g{g}-{i}", "SQL", *(f"skill {g} {j}" for j in range(20) if j % 10 != i)) for g in range(8) for i in range(9)]
-    assert _check(snapshot(spark, rows)) >= 0.95
+    assert _check(snapshot(spark, rows)) == pytest.approx(1)
 
     rows = [_posting("a", " Data  Entry", "data entry", "ＳＱＬ"), _posting("b", "sql", "DATA ENTRY"), _posting("c"),
             _posting("d", "", None), _posting("e", "sql", date="2026-04-01"), _posting("f", "cooking")]
