@@ -17,6 +17,8 @@ from joblake.llm.common import table
 from joblake.llm.queries import WORD_BPE, mix_sources, tokenizer_path
 from joblake.session import stage
 
+NEAR_PERCENT = 80
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is recognised; texts without letters and ambiguous texts go."""
@@ -31,8 +33,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return near_dedup.drop_near_copies(docs)
+    """One document of each group of near copies, which texts join from a similarity of 0.8."""
+    return near_dedup.drop_near_copies(docs, percent=NEAR_PERCENT)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

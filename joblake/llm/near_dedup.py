@@ -19,8 +19,8 @@ minimum of such slices.
    on the full sets there, and a tile returns only links that join two groups.
 
 So a group of thousands of near copies costs one pair per copy, and no pair is
-left out for the size of its bucket.  Two texts at a similarity of 0.85 share no
-bucket with a probability of 4e-5, closer ones with less.
+left out for the size of its bucket.  The bands follow the threshold: two texts
+that just reach it share no bucket with a probability below 1e-4, closer ones with less.
 
 Null texts count as empty.  Rows with a null id are never linked.  Repeated rows
 have equal sets and fall into one class; different texts under one id are linked.
@@ -42,7 +42,9 @@ from joblake.llm.components import smallest_reachable
 
 WORDS = 5
 PERCENT = 85
-BANDS, ROWS = 32, 8
+COORDINATES = 256
+LONGEST_BAND = 8
+MISSED = 1e-4
 SLOTS = 1 << 20
 TILE = 1024
 MARGIN = 0.09
@@ -83,7 +85,7 @@ def shingle_set(text: str | None, words: int = WORDS) -> np.ndarray:
     return mixed[np.r_[True, mixed[1:] != mixed[:-1]]]
 
 
-def rank_table(coordinates: int = BANDS * ROWS, slots: int = SLOTS) -> np.ndarray:
+def rank_table(coordinates: int = COORDINATES, slots: int = SLOTS) -> np.ndarray:
     """All slices of the second permutation, as rows of a view; the ring is closed at its end."""
     ring = np.random.default_rng(7).permutation(slots).astype(np.int32)
     return np.lib.stride_tricks.sliding_window_view(np.concatenate([ring, ring[: coordinates - 1]]), coordinates)
@@ -98,31 +100,45 @@ def signature(shingles: np.ndarray, table: np.ndarray) -> np.ndarray:
     return least
 
 
-def band_keys(sig: np.ndarray) -> np.ndarray:
+def banding(percent: int) -> tuple[int, int]:
+    """Number and length of the bands: the longest with which few enough pairs at the threshold share none."""
+    for length in range(LONGEST_BAND, 1, -1):
+        if (1 - (percent / 100) ** length) ** (COORDINATES // length) <= MISSED:
+            return COORDINATES // length, length
+    return COORDINATES, 1
+
+
+def band_keys(sig: np.ndarray, bands: int, length: int) -> np.ndarray:
     """One 64-bit key per band, different for equal values in different bands."""
-    rows = sig.reshape(BANDS, ROWS).astype(np.uint64) + np.uint64(1)
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64) * _ODD[61]
-    for i in range(ROWS):
+    rows = sig[: bands * length].reshape(bands, length).astype(np.uint64) + np.uint64(1)
+    keys = np.arange(1, bands + 1, dtype=np.uint64) * _ODD[61]
+    for i in range(length):
         keys = (keys ^ rows[:, i]) * _ODD[10 + i]
         keys ^= keys >> np.uint64(31)
     return keys.view(np.int64)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = rank_table()
-    for docs in batches:
-        sizes, sets, bands, sketches = [], [], [], []
-        for text in docs.column(1):
-            s = shingle_set(text.as_py())
-            sig = signature(s, table) if len(s) else None
-            sizes.append(len(s))
-            sets.append(xxh3_128_digest(s.tobytes()) if len(s) else None)
-            bands.append(band_keys(sig) if len(s) else None)
-            sketches.append(sig.astype(np.uint8).tobytes() if len(s) else None)
-        yield pa.RecordBatch.from_arrays([
-            docs.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
-            pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary()),
-        ], ["id", "n_shingles", "set", "bands", "sketch"])
+def _sketch(percent: int):
+    """Sizes, digests, band keys and signatures of the texts' sets."""
+    bands_of = banding(percent)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = rank_table()
+        for docs in batches:
+            sizes, sets, bands, sketches = [], [], [], []
+            for text in docs.column(1):
+                s = shingle_set(text.as_py())
+                sig = signature(s, table) if len(s) else None
+                sizes.append(len(s))
+                sets.append(xxh3_128_digest(s.tobytes()) if len(s) else None)
+                bands.append(band_keys(sig, *bands_of) if len(s) else None)
+                sketches.append(sig.astype(np.uint8).tobytes() if len(s) else None)
+            yield pa.RecordBatch.from_arrays([
+                docs.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
+                pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary()),
+            ], ["id", "n_shingles", "set", "bands", "sketch"])
+
+    return sketch
 
 
 def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -212,7 +228,7 @@ def find_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", per
     Ids are integers.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    rows = cut(texts.mapInArrow(_sketch, "id long, n_shingles long, set binary, bands array<long>, sketch binary"))
+    rows = cut(texts.mapInArrow(_sketch(percent), "id long, n_shingles long, set binary, bands array<long>, sketch binary"))
     full = rows.filter("set is not null and id is not null")
     classes = cut(full.groupBy("set").agg(F.min("id").alias("class"), F.count(F.lit(1)).alias("n")))
     members = cut(join_groups(full.select("id", "set"), classes, "set").select("id", "class"))
