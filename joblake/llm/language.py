@@ -32,7 +32,8 @@ PIECE_CHARS = 400
 DICTIONARY_BYTES = 32_000
 LEAD_BYTES = 300
 BLOCK_CHARS = 4096
-MIN_MARGIN = 0.002
+#: Clean held-out documents have larger margins, down to a few words; random letters and languages never learned mostly smaller ones.
+MIN_MARGIN = 0.025
 
 
 def letters_only(text: str) -> str:
