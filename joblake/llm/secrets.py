@@ -28,9 +28,12 @@ LONG_HEX = re.compile(r"[0-9a-f]{24,}")  # a shorter run holds no longer one
 KINDS = ("assign", "access", "hex", "novel")
 
 SENSITIVE = re.compile(
-    r"(?ai:password|passwd|passphrase|secret|token|api_?key|access_?key|private_?key|credential|bearer|authorization)")
+    r"(?ai:password|passwd|passphrase|secret|token|api[\x20_-]?key|access[\x20_-]?key|private[\x20_-]?key|credential|bearer|authorization)")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+LINE_END = re.compile(r"(?:\s|\\[nr])*")
+LAST_LINE = re.compile(r"(?:\s|\\[nr])+([A-Za-z0-9+/]{1,59}=*)(?:\s|\\[nr])+(?:=[A-Za-z0-9+/]{4}(?:\s|\\[nr])+)?-----END")
 REACH = 60
+FULL_LINE = 60
 BEFORE = 1000
 MIN_NOVELTY = 0.8
 
@@ -63,18 +66,31 @@ def novelty(text: str, start: int, end: int, compressor) -> float:
     return (len(compressor.compress(before + string)) - len(compressor.compress(before))) / max(1, len(string))
 
 
-def sensitive_strings(text: str) -> list[tuple[int, int]]:
-    """Strings of letters and digits that begin shortly after a sensitive word."""
+def sensitive_strings(text: str) -> list[tuple[int, int, tuple[int, int]]]:
+    """``(start, end, head)`` of strings of letters and digits shortly after a sensitive word, and of lines that go on from them.
+
+    The head is the string itself or, for the further lines of a key block, the
+    block's first line: later lines compress better, since it has shown their alphabet.
+    """
     found, low = {}, text.lower()
     if not any(word in low for word in ("passw", "passphrase", "secret", "token", "key", "credential", "bearer", "authoriz")):
         return []
     for word in SENSITIVE.finditer(text):
+        reach, line, head = word.end() + REACH, -1, None
         for m in CANDIDATE.finditer(text, word.end()):
-            if m.start() > word.end() + REACH:
+            if m.start() > reach:
                 break
-            if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]):
-                found[m.start()] = m.end()
-    return sorted(found.items())
+            full = len(m[0]) >= FULL_LINE
+            if not (full and m.start() <= line):
+                head = m.span()
+                if not (re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])):
+                    continue
+            found.setdefault(m.start(), (m.end(), head))
+            after = LINE_END.match(text, m.end()).end()
+            reach, line = max(reach, after), after if full else -1
+            if full and (last := LAST_LINE.match(text, m.end())):
+                found.setdefault(last.start(1), (last.end(1), head))
+    return [(start, end, head) for start, (end, head) in sorted(found.items())]
 
 
 def build_compressor():
@@ -87,8 +103,8 @@ def build_compressor():
 def scan_text(text: str, compressor) -> list[tuple[str, int, int, float]]:
     """All spans of a text as ``(kind, start, end, novelty)``, by start and kind."""
     spans = known_spans(text)
-    for start, end in sensitive_strings(text):
-        if not any(s < end and start < e for s, _, e in spans) and novelty(text, start, end, compressor) >= MIN_NOVELTY:
+    for start, end, head in sensitive_strings(text):
+        if not any(s < end and start < e for s, _, e in spans) and novelty(text, *head, compressor) >= MIN_NOVELTY:
             spans.append((start, 3, end))
     return [(KINDS[k], s, e, novelty(text, s, e, compressor)) for s, k, e in sorted(spans)]
 
