@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joblake.llm import bpe, exact_dedup, language, licences, mixing, near_dedup, neighbours, personal_data, secrets, token_counts
+from joblake.llm import bpe, exact_dedup, language, licences, lm_scoring, mixing, near_dedup, neighbours, personal_data, secrets, token_counts
 from joblake.llm.common import table
 
 WORD_BPE = "word_bpe_49k.json"
@@ -62,6 +62,16 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"), "found.rejected")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is to a language model learned from six sevenths of them."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = lm_scoring.fit(docs.filter(~held_out))
+    scored = lm_scoring.score(docs.select(F.struct("doc_id", held_out.alias("held_out")).alias("row"), "text"), model, doc_id="row")
+    return scored.select(
+        "id.doc_id", "id.held_out", "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 MIX_WEIGHTS = (5.0, 2.0, 1.0)
 MIX_BUDGET = 1.5
 
