@@ -27,9 +27,10 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -137,24 +138,40 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows()
 
 
-def _code_blocks(texts: Iterable[list[bytes]], frequent: dict[bytes, int]) -> Iterator[np.ndarray]:
-    """Codes of the tokens of running texts, -1 for words that are not frequent.
+def _codes(words: list[bytes], frequent: dict[bytes, int]) -> np.ndarray:
+    """Codes of a text's tokens, -1 for words that are not frequent.
 
-    Each text follows -1 and the code of an end, so that its first words have the
-    start of a text as their context, and no context reaches into another text.
+    They follow -1 and the code of an end, so that the first words have the start
+    of a text as their context, and no context reaches into another text.
     """
-    end, parts, size = frequent.get(END, -1), [], 0
-    for words in texts:
-        parts += [np.array([-1, end], np.int32), np.fromiter(map(frequent.get, words, repeat(-1)), np.int32, len(words))]
-        size += len(words) + 2
+    return np.fromiter(chain((-1, frequent.get(END, -1)), map(frequent.get, words, repeat(-1))), np.int32, len(words) + 2)
+
+
+def _encode(frequent: dict[bytes, int]):
+    """The codes of every text, as bytes."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([_codes(tokens(t.as_py()), frequent).tobytes() for t in batch.column(0)], pa.binary())], ["codes"])
+
+    return encode
+
+
+def _blocks(rows: Iterable[bytes]) -> Iterator[np.ndarray]:
+    """The codes of running texts, many texts at a time."""
+    parts, size = [], 0
+    for row in rows:
+        parts.append(row)
+        size += len(row) // 4
         if size >= BLOCK_TOKENS:
-            yield np.concatenate(parts)
+            yield np.frombuffer(b"".join(parts), np.int32)
             parts, size = [], 0
     if parts:
-        yield np.concatenate(parts)
+        yield np.frombuffer(b"".join(parts), np.int32)
 
 
-def _count_ngrams(frequent: dict[bytes, int], lower: list[np.ndarray]):
+def _count_ngrams(lower: list[np.ndarray]):
     """Counts n-grams that extend one of the last order in ``lower``.
 
     An n-gram is numbered by the place of its first words among the n-grams of the
@@ -168,7 +185,7 @@ def _count_ngrams(frequent: dict[bytes, int], lower: list[np.ndarray]):
         return out
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for codes in _code_blocks((tokens(t.as_py()) for b in batches for t in b.column(0)), frequent):
+        for codes in _blocks(c.as_py() for b in batches for c in b.column(0)):
             places = codes.astype(np.int64)
             for known in lower:
                 ids = numbered(places, codes)
@@ -195,12 +212,13 @@ def fit(docs: DataFrame, text: str = "text", order: int = ORDER, share: float =
     frequent = {w: i for i, w in enumerate(top.column("word").to_pylist())}
     counts = top.column("n").to_numpy()
 
+    coded = stage(texts.mapInArrow(_encode(frequent), "codes binary"), "word-codes")
     lower: list[np.ndarray] = []
     context_keys, context_counts = _extend(np.zeros(len(counts), np.uint64), np.arange(len(counts))), counts
     keys, values = [], []
     for _ in range(2, order + 1):
         found = (
-            texts.mapInArrow(_count_ngrams(frequent, lower), "ngram long, n long")
+            coded.mapInArrow(_count_ngrams(lower), "ngram long, n long")
             .groupBy("ngram").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).toArrow()
         )
         by_id = np.argsort(found.column("ngram").to_numpy())
@@ -220,19 +238,28 @@ def token_probabilities(codes: np.ndarray, counts: np.ndarray, filled: CountFilt
     """The probability of each token after those before it; of a token of code -1, the part left to its own count."""
     known = codes >= 0
     p = np.where(known, (counts[codes] + 1) / total if len(counts) else 1.0, 1.0)
-    keys = _extend(np.zeros(len(codes), np.uint64), np.maximum(codes, 0))
-    seen = np.where(known, counts[codes] if len(counts) else 0, 0).astype(float)
+    # Each distinct n-gram is probed once: ``place`` tells which of them ends at a token, -1 for none that is counted.
+    place, keys, seen = codes.astype(np.int64), _extend(np.zeros(len(counts), np.uint64), np.arange(len(counts))), counts
     for _ in range(2, order + 1):
-        at = np.flatnonzero(seen[:-1] > 0) + 1
-        context, of = keys[at - 1], seen[at - 1]
-        inner = codes[at] >= 0
-        own_keys, own = _extend(context, np.maximum(codes[at], 0)), np.zeros(len(at))
-        own[inner] = np.minimum(filled.counts(own_keys[inner] ^ np.uint64(COUNT)), of[inner])
-        contexts, back = np.unique(context, return_inverse=True)
-        followed = np.maximum(np.minimum(filled.counts(contexts ^ np.uint64(FOLLOWED))[back], of), own)
-        p[at] = own / (of + PRIOR) + (1 - followed / (of + PRIOR)) * p[at]
-        keys, seen = np.zeros_like(keys), np.zeros_like(seen)
-        keys[at], seen[at] = own_keys, own
+        at = np.flatnonzero(place[:-1] >= 0) + 1
+        context, last = place[at - 1], codes[at]
+        used = np.flatnonzero(np.bincount(context, minlength=len(keys)))
+        followed = np.zeros(len(keys))
+        followed[used] = filled.counts(keys[used] ^ np.uint64(FOLLOWED))
+
+        inner = last >= 0
+        back, ngrams = pd.factorize((context[inner] << CODE_BITS) | last[inner])
+        begin = ngrams >> CODE_BITS
+        ngram_keys = _extend(keys[begin], ngrams & ((1 << CODE_BITS) - 1))
+        ngram_counts = np.minimum(filled.counts(ngram_keys ^ np.uint64(COUNT)), seen[begin])
+        own = np.zeros(len(at))
+        own[inner] = ngram_counts[back]
+        of = seen[context]
+        rest = np.maximum(np.minimum(followed[context], of), own)
+        p[at] = own / (of + PRIOR) + (1 - rest / (of + PRIOR)) * p[at]
+        place = np.full(len(codes), -1)
+        place[at[inner]] = np.where(own[inner] > 0, back, -1)
+        keys, seen = ngram_keys, ngram_counts
     return p
 
 
@@ -240,7 +267,7 @@ def _score_texts(frequent: dict[bytes, int], counts: np.ndarray, filled: CountFi
     def rows(ids: list, texts: list, first: int) -> pa.RecordBatch:
         split = [tokens(t) for t in texts]
         sizes = np.fromiter(map(len, split), np.int64, len(split))
-        codes = np.concatenate(list(_code_blocks(split, frequent)))
+        codes = np.concatenate([_codes(words, frequent) for words in split])
         starts = np.cumsum(sizes + 2) - sizes - 2
         p = np.log10(token_probabilities(codes, counts, filled, order, total))
         known = codes >= 0
