@@ -24,6 +24,7 @@ from joblake.operators import related as RE
 from joblake.operators import search as SE
 from joblake.operators import snapshots as SN
 from joblake.operators import sweep as S
+from joblake.operators import union as U
 from joblake.plans import snapshot_job as SJ
 from joblake.session import new_work_dir, stage
 from joblake.sources import landed as L
@@ -272,6 +273,25 @@ def conform_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.conform_postings(TB.landed_responses(spark, data_dir))
 
 
+def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search hits, details and stored snapshots as one table, shown by a few columns that only some of them have."""
+    landed = TB.landed_responses(spark, data_dir)
+    united = U.union_batches({
+        "search": P.posting_records(landed).filter("valid").select("run_id", "request_id", *SJ.conformed("item")),
+        "detail": P.conform_details(landed),
+        "snapshot": TB.posting_snapshots(spark, data_dir),
+    })
+    roles = F.element_at("_extra", "jobRoleIds")
+    whole_numbers = r"^\[(-?[0-9]+(\.0+)?(,-?[0-9]+(\.0+)?)*)?\]$"
+    return united.select(
+        "batch", "uuid", "title", "score", "description", "crawl_date",
+        F.col("postedCompany.employeeCount").alias("company_size"),
+        F.col("salary.type.id").alias("salary_type_id"), F.col("salary.type.salaryType").alias("salary_type"),
+        F.when(F.col("batch") == "detail", F.size(F.filter("skills", lambda s: s["isKeySkill"]))).alias("key_skills"),
+        F.when(roles.rlike(whole_numbers), F.from_json(roles, "array<decimal(38,6)>").cast("array<bigint>")).alias("job_role_ids"),
+    )
+
+
 def preserve_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undeclared keys of valid posting records, at any depth."""
     return P.preserve_extra_fields(TB.landed_responses(spark, data_dir))
