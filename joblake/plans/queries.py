@@ -514,10 +514,15 @@ def daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return SJ.read_snapshot(spark, jobs).select("crawl_date", "uuid", "title", "delete_date")
 
 
-def publish_snapshot_date(spark: SparkSession, data_dir: str, date: dt.date | None = None) -> DataFrame:
-    """One date's crawl published into the snapshot history; ``date`` defaults to the latest crawl date."""
-    out = new_work_dir(spark, "publish_snapshot_date")
-    SJ.write_snapshot(SJ.without_extras(TB.posting_snapshots(spark, data_dir)), os.path.join(out, "jobs"))
+def publish_snapshot_date(spark: SparkSession, data_dir: str, date: dt.date | None = None, history: str | None = None) -> DataFrame:
+    """One date's crawl published into the snapshot history; ``date`` defaults to the latest crawl date.
+
+    ``history`` is the output folder of earlier snapshot jobs, where only this date is written.
+    Without one, a new history begins with the ``posting_snapshots`` table.
+    """
+    out = history or new_work_dir(spark, "publish_snapshot_date")
+    if history is None:
+        SJ.write_snapshot(SJ.without_extras(TB.posting_snapshots(spark, data_dir)), os.path.join(out, "jobs"))
     if date is None:
         crawls = TB.crawl_runs(spark, data_dir).filter(F.col("mode").isin("sweep", "limited"))
         date = crawls.agg(F.max("crawl_date")).first()[0]

@@ -50,6 +50,12 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def file_at(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), at
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under :func:`work_root`."""
     path = os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
@@ -72,8 +78,8 @@ def temporary_work(spark: SparkSession) -> Iterator[None]:
     finally:
         _temporary.reset(token)
         for path in made:
-            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+            files, folder = file_at(spark, path)
+            files.delete(folder, True)
 
 
 def stage(df, name: str):

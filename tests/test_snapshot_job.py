@@ -73,3 +73,73 @@ def test_merge_current_is_order_free_and_idempotent(spark, data_root):
     stepwise = SN.current_view(state).collect()
     twice = SN.current_view(SN.merge_current(SN.merge_current(None, snap), snap)).collect()
     assert sorted(once) == sorted(stepwise) == sorted(twice)
+
+
+TABLES = ["jobs", "quarantine/failed_responses", "quarantine/rejected_records", "run_summary", "category_report"]
+
+
+def test_stopped_job_leaves_all_tables_on_one_state(spark, monkeypatch):
+    """A job that stops while writing changes nothing; one that stops while copying has published. The crawls are made up."""
+    import datetime as dt
+
+    import pytest
+    from helpers import T0, categories, landed, posting, row, runs, search_body, tables_folder
+
+    from joblake.plans import publication as PB
+
+    def crawl(run_id, date, uuid):
+        body = search_body([posting(uuid, categories=["A"]), {"uuid": f"{uuid}-untitled"}], 2)
+        rows = [row(run_id, f"{run_id}-1", category="A", page_size=1, is_probe=True, body=body),
+                row(run_id, f"{run_id}-2", category="A", status=500, body="down"),
+                row(run_id, f"{run_id}-2", category="A", attempt=2, body=body)]
+        return rows, (run_id, "sweep", dt.date(2026, 4, date), T0, T0, False, None, 4.0)
+
+    def folder(*crawls):
+        rows = [r for c in crawls for r in c[0]]
+        return tables_folder(landed_responses=landed(spark, rows), crawl_runs=runs(spark, [c[1] for c in crawls]),
+                             category_list=categories(spark, ["A"]))
+
+    def state():
+        tables = {t: PB.read_table(spark, out, t) for t in TABLES}
+        dates = {t: sorted((str(r[0]), r[1]) for r in df.groupBy("crawl_date").count().collect()) for t, df in tables.items()}
+        return {r["uuid"] for r in tables["jobs"].collect()}, {r["run_id"] for r in tables["run_summary"].collect()}, dates
+
+    out = tempfile.mkdtemp(prefix="snapshot-stop-")
+    SJ.run_daily_snapshot(spark, folder(crawl("r1", 1, "a"), crawl("r2", 2, "b")), out)
+    before = state()
+    assert before[:2] == ({"a", "b"}, {"r1", "r2"})
+    assert all(d == [("2026-04-01", 1), ("2026-04-02", 1)] for d in before[2].values())
+
+    new = folder(crawl("r3", 2, "c"))
+    for module, name, published in ((PB.Publication, "write", False), (PB, "replace_partitions", True)):
+        calls = []
+        real = getattr(module, name)
+
+        def stops(*args, **kw):
+            calls.append(args)
+            into_tables = "incoming" not in str(args[1])
+            if (name == "write" or into_tables) and sum("incoming" not in str(c[1]) for c in calls) == 3:
+                raise RuntimeError("the job is stopped")
+            return real(*args, **kw)
+
+        with monkeypatch.context() as m, pytest.raises(RuntimeError):
+            m.setattr(module, name, stops)
+            SJ.run_daily_snapshot(spark, new, out)
+        assert (state() == before) != published
+        assert state()[:2] == (({"a", "c"}, {"r1", "r3"}) if published else ({"a", "b"}, {"r1", "r2"}))
+
+    SJ.run_daily_snapshot(spark, folder(crawl("r4", 3, "d")), out)  # finishes what the last job left
+    assert {r["uuid"] for r in SJ.read_snapshot(spark, os.path.join(out, "jobs")).collect()} == {"a", "c", "d"}
+    assert state()[:2] == ({"a", "c", "d"}, {"r1", "r3", "r4"})
+
+
+def test_one_date_goes_into_an_existing_history(spark, data_root):
+    from joblake.plans import queries as Q
+
+    data, out = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="snapshot-history-")
+    want = sorted(map(tuple, Q.publish_snapshot_date(spark, data).collect()), key=repr)
+    SJ.write_snapshot(SJ.without_extras(TB.posting_snapshots(spark, data)), os.path.join(out, "jobs"))
+    files = {p: os.stat(p).st_mtime_ns for p in glob.glob(os.path.join(out, "jobs", "*", "*.parquet"))}
+    assert sorted(map(tuple, Q.publish_snapshot_date(spark, data, history=out).collect()), key=repr) == want
+    latest = max(os.path.dirname(p) for p in glob.glob(os.path.join(out, "jobs", "*", "*.parquet")))
+    assert {p: os.stat(p).st_mtime_ns for p in files if os.path.dirname(p) != latest} == {p: t for p, t in files.items() if os.path.dirname(p) != latest}
