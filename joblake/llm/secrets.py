@@ -15,7 +15,9 @@ are exclusive.  Repeated rows are scanned alike.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
@@ -29,7 +31,8 @@ KINDS = ("assign", "access", "hex", "novel")
 
 SENSITIVE = re.compile(
     r"(?ai:password|passwd|passphrase|secret|token|api[\x20_-]?key|access[\x20_-]?key|private[\x20_-]?key|credential|bearer|authorization)")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+SHORTEST = 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 LINE_END = re.compile(r"(?:\s|\\[nr])*")
 LAST_LINE = re.compile(r"(?:\s|\\[nr])+([A-Za-z0-9+/]{1,59}=*)(?:\s|\\[nr])+(?:=[A-Za-z0-9+/]{4}(?:\s|\\[nr])+)?-----END")
 REACH = 60
@@ -75,21 +78,32 @@ def sensitive_strings(text: str) -> list[tuple[int, int, tuple[int, int]]]:
     found, low = {}, text.lower()
     if not any(word in low for word in ("passw", "passphrase", "secret", "token", "key", "credential", "bearer", "authoriz")):
         return []
+    runs = [m.span() for m in CANDIDATE.finditer(text)]
+    ends = [end for _, end in runs]
+    reached: dict[int, int] = {}  # how far an earlier word went on from a string, by the string's end
     for word in SENSITIVE.finditer(text):
         reach, line, head = word.end() + REACH, -1, None
-        for m in CANDIDATE.finditer(text, word.end()):
-            if m.start() > reach:
+        for i in range(bisect_right(ends, word.end()), len(runs)):
+            start, end = max(runs[i][0], word.end()), ends[i]
+            if start > reach:
                 break
-            full = len(m[0]) >= FULL_LINE
-            if not (full and m.start() <= line):
-                head = m.span()
-                if not (re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])):
+            if end - start < SHORTEST:  # the rest of a string that the word is part of
+                continue
+            full = end - start >= FULL_LINE
+            if not (full and start <= line):
+                head = start, end
+                string = text[start:end]
+                if not (re.search("[0-9]", string) and re.search("[A-Za-z]", string)):
                     continue
-            found.setdefault(m.start(), (m.end(), head))
-            after = LINE_END.match(text, m.end()).end()
+            found.setdefault(start, (end, head))
+            after = LINE_END.match(text, end).end()
             reach, line = max(reach, after), after if full else -1
-            if full and (last := LAST_LINE.match(text, m.end())):
+            if full and (last := LAST_LINE.match(text, end)):
                 found.setdefault(last.start(1), (last.end(1), head))
+            if start == runs[i][0]:
+                if reached.get(end, -1) >= reach:
+                    break
+                reached[end] = reach
     return [(start, end, head) for start, (end, head) in sorted(found.items())]
 
 
@@ -103,9 +117,13 @@ def build_compressor():
 def scan_text(text: str, compressor) -> list[tuple[str, int, int, float]]:
     """All spans of a text as ``(kind, start, end, novelty)``, by start and kind."""
     spans = known_spans(text)
+    starts, furthest = [start for start, _, _ in spans], [0, *accumulate((end for _, _, end in spans), max)]
+    free = 0  # where the last novel string ended
     for start, end, head in sensitive_strings(text):
-        if not any(s < end and start < e for s, _, e in spans) and novelty(text, *head, compressor) >= MIN_NOVELTY:
+        covered = start < free or furthest[bisect_left(starts, end)] > start
+        if not covered and novelty(text, *head, compressor) >= MIN_NOVELTY:
             spans.append((start, 3, end))
+            free = end
     return [(KINDS[k], s, e, novelty(text, s, e, compressor)) for s, k, e in sorted(spans)]
 
 
