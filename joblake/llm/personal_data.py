@@ -20,6 +20,7 @@ are exclusive.  Repeated rows and rows with equal or null ids keep their own row
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,27 +59,43 @@ NEARBY = 40
 ROUNDS = 50
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Sums, maxima or the like of an array's values from the first up to each.
+
+    Every step combines each value with the one twice as far back as the step before did.
+    """
+    steps = F.filter(F.array(*(F.lit(1 << i) for i in range(31))), lambda s: s < F.size(values))
+    return F.aggregate(steps, values, lambda done, step: F.transform(
+        done, lambda x, i: F.when(i < step, x).otherwise(combine(x, F.get(done, i - step)))))
+
+
 def matches(text: Column, pattern: str) -> Column:
-    """``array<struct<value, start, end>>`` of the leftmost matches that do not overlap.
+    """``array<struct<value, start, end, before>>`` of the leftmost matches that do not overlap.
 
-    The pieces between the matches give the positions.
+    The pieces between the matches give the positions, and with the matches
+    also the ``NEARBY`` characters ``before`` each one.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    placed = F.aggregate(
-        F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("value")),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<value:string,start:int,end:int>>").alias("spans")),
-        lambda done, x: F.when(x["value"].isNull(), done).otherwise(_placed_next(done, x)),
-        lambda done: done["spans"],
-    )
-    none = F.array().cast("array<struct<value:string,start:int,end:int>>")
-    return F.when(F.size(found) > 0, placed).otherwise(none)
+    whole = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    parts = F.filter(whole, lambda x: x["value"].isNotNull())  # after the last match is a gap only
+
+    def placed(parts: Column, ends: Column, tails: Column) -> Column:
+        def span(x: Column, i: Column) -> Column:
+            # No match is shorter than five characters, so that eight of them reach far enough back.
+            back = F.concat(F.array_join(F.slice(tails, F.greatest(F.lit(1), i - 7), F.least(i, F.lit(8))), ""), F.right(x["gap"], F.lit(NEARBY)))
+            end = F.get(ends, i)
+            return F.struct(x["value"].alias("value"), (end - F.length(x["value"])).alias("start"), end.alias("end"),
+                            F.right(back, F.lit(NEARBY)).alias("before"))
+
+        return F.transform(parts, span)
 
+    def named(parts: Column) -> Column:
+        lengths = F.transform(parts, lambda x: F.length(x["gap"]) + F.length(x["value"]))
+        tails = F.transform(parts, lambda x: F.right(F.concat(x["gap"], x["value"]), F.lit(NEARBY)))
+        bound = F.array(F.struct(running(lengths, lambda a, b: a + b).alias("ends"), tails.alias("tails")))
+        return F.get(F.transform(bound, lambda b: placed(parts, b["ends"], b["tails"])), F.lit(0))
 
-def _placed_next(done: Column, x: Column) -> Column:
-    start = done["at"] + F.length(x["gap"])
-    end = start + F.length(x["value"])
-    span = F.struct(x["value"].alias("value"), start.alias("start"), end.alias("end"))
-    return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    none = F.array().cast("array<struct<value:string,start:int,end:int,before:string>>")
+    return F.when(text.rlike(pattern), F.get(F.transform(F.array(parts), named), F.lit(0))).otherwise(none)
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -105,8 +122,7 @@ def _candidates_of_kind(text: Column, number: int, kind: str, pattern: str) -> C
     return F.transform(good, lambda s: F.struct(
         s["start"].alias("start"), F.lit(number).alias("kind"), s["end"].alias("end"),
         s["value"].rlike(KNOWN_FORMAT).alias("by_format"), s["value"].rlike(GAZETTEER).alias("by_gazetteer"),
-        F.substring(text, F.greatest(F.lit(1), s["start"] + 1 - NEARBY), F.least(F.lit(NEARBY), s["start"]))
-        .rlike(CONTEXT).alias("by_context"),
+        s["before"].rlike(CONTEXT).alias("by_context"),
         F.least(F.lit(4), F.length(F.regexp_replace(s["value"], r"[^\x20.-]", ""))).alias("separators"),
         F.least(F.lit(5), ((s["end"] - s["start"]) / 5).cast("int")).alias("length_class"),
     ))
@@ -181,7 +197,11 @@ def find_personal_data(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
     scored = F.transform("candidates", lambda s: F.struct(
         names[s["kind"]].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
         (1 / (1 + F.exp(-_score(s, prior, weights)))).alias("score")))
-    base = F.filter("candidates", lambda s: s["kind"] < len(BASE))
-    free = F.filter(scored, lambda s: s["kind"].isin(*BASE) | (
-        (s["score"] >= 0.5) & ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))))
-    return found.withColumn("base", base).select("id", free.alias("spans"))
+    # Candidates are in order, so a span meets a known one if one before it ends after its start, or one after it starts before its end.
+    is_base, end_of_text = (lambda s: s["kind"] < len(BASE)), F.lit(2**31 - 1)
+    last_end = running(F.transform("candidates", lambda s: F.when(is_base(s), s["end"]).otherwise(0)), F.greatest)
+    next_start = F.reverse(running(F.reverse(F.transform("candidates", lambda s: F.when(is_base(s), s["start"]).otherwise(end_of_text))), F.least))
+    around = found.select("id", scored.alias("scored"), last_end.alias("last_end"), next_start.alias("next_start"))
+    spans = F.filter("scored", lambda s, i: s["kind"].isin(*BASE) | (
+        (s["score"] >= 0.5) & (F.get("last_end", i) <= s["start"]) & (F.get("next_start", i) >= s["end"])))
+    return around.select("id", spans.alias("spans"))
