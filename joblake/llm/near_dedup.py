@@ -15,12 +15,15 @@ minimum of such slices.
 2. Signatures are cut into bands; each bucket's classes are paired with the
    bucket's smallest class only, and the pairs are confirmed on the full sets.
 3. Buckets whose classes are still in different groups are compared in tiles of
-   bounded size.  Classes of different groups with close signatures are confirmed
-   on the full sets there, and a tile returns only links that join two groups.
+   bounded size, by signatures alone.  Only texts of classes in different groups with
+   close signatures are fetched; they are confirmed on the full sets, and a tile
+   returns only links that join two groups.
 
 So a group of thousands of near copies costs one pair per copy, and no pair is
 left out for the size of its bucket.  The bands follow the threshold: two texts
 that just reach it share no bucket with a probability below 1e-4, closer ones with less.
+Of pairs that only a tile compares, about 2 in 10,000 at a similarity of 0.8 have
+signatures too far apart to be looked at.
 
 Null texts count as empty.  Rows with a null id are never linked.  Repeated rows
 have equal sets and fall into one class; different texts under one id are linked.
@@ -49,6 +52,7 @@ SLOTS = 1 << 20
 TILE = 1024
 MARGIN = 0.09
 LARGE = 0.001
+PAIRS_AT_ONCE = 10_000
 _ODD = np.random.default_rng(5).integers(1 << 62, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -56,7 +60,7 @@ class WordHashes(dict):
     """64-bit hashes of words, remembered up to a number of words."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 300_000:
+        if len(self) >= 100_000:
             self.clear()
         h = self[word] = xxh3_64_intdigest(word)
         return h
@@ -164,52 +168,90 @@ def _confirmed(percent: int):
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a, b``) whose texts (``id, text``) are linked."""
-    with_a = texts.join(pairs, F.col("id") == F.col("a")).select("a", "b", F.col("text").alias("text_a"))
-    with_b = texts.join(with_a, F.col("id") == F.col("b")).select("a", "b", "text_a", F.col("text").alias("text_b"))
-    return with_b.mapInPandas(_confirmed(percent), "a long, b long")
+    """The pairs (``a, b``) whose texts (``id, text``) are linked.
 
+    A text ``b`` that very many others are paired with is given to several tasks.
+    """
+    sizes = pairs.groupBy("b").agg(F.count(F.lit(1)).alias("n"))
+    part = F.pmod(F.xxhash64("a"), F.ceil(F.col("n") / PAIRS_AT_ONCE)).cast("int")
+    parted = cut(join_groups(pairs, sizes, "b").select("a", "b", part.alias("part")))
+    with_a = texts.join(parted, F.col("id") == F.col("a")).select("a", "b", "part", F.col("text").alias("text_a"))
+    of_b = texts.join(parted.select("b", "part").distinct(), F.col("id") == F.col("b")).select("b", "part", F.col("text").alias("text_b"))
+    return with_a.join(of_b, ["b", "part"]).select("a", "b", "text_a", "text_b").mapInPandas(_confirmed(percent), "a long, b long")
 
-def _join_groups(percent: int):
-    """Links within tiles that join two groups; rows are sorted by tile."""
 
-    def links(tile: pd.DataFrame) -> pd.DataFrame:
-        sig = np.frombuffer(b"".join(tile["sketch"]), np.uint8).reshape(len(tile), -1)
-        ids, n, texts = tile["id"].to_numpy(), tile["n_shingles"].to_numpy(), tile["text"].to_numpy()
-        group = pd.factorize(tile["label"])[0]  # joined groups take one number
-        sets: dict[int, np.ndarray] = {}
-        found = []
-        for i in range(len(tile) - 1):
-            if (group == group[0]).all():
-                break
-            at = np.flatnonzero(group[i + 1 :] != group[i]) + i + 1
-            at = at[100 * np.minimum(n[at], n[i]) >= percent * np.maximum(n[at], n[i])]
-            at = at[(sig[at] == sig[i]).mean(axis=1) >= percent / 100 - MARGIN]
-            for j in at:
-                if group[i] != group[j]:
-                    for k in (i, j):
-                        if k not in sets:
-                            sets[k] = shingle_set(texts[k])
-                    if linked(sets[i], sets[j], percent):
-                        found.append((ids[i], ids[j]))
-                        group[group == group[j]] = group[i]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+def _by_tile(work):
+    """Gives ``work`` the rows of one tile at a time; rows are sorted by ``key`` and ``tile``."""
 
     def tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carried = None
         for rows in batches:
             rows = rows if carried is None else pd.concat([carried, rows], ignore_index=True)
+            if not len(rows):
+                continue
             key = rows[["key", "tile"]].to_numpy()
             starts = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]).any(axis=1)])
             for s, e in zip(starts, starts[1:]):
-                yield links(rows.iloc[s:e])
+                yield work(rows.iloc[s:e])
             carried = rows.iloc[starts[-1] :]
         if carried is not None:
-            yield links(carried)
+            yield work(carried)
 
     return tiles
 
 
+def _close_pairs(percent: int):
+    """Pairs of a tile that are in different groups and have close signatures, with their groups."""
+
+    def pairs(tile: pd.DataFrame) -> pd.DataFrame:
+        sig = np.frombuffer(b"".join(tile["sketch"]), np.uint8).reshape(len(tile), -1)
+        ids, n, group = tile["id"].to_numpy(), tile["n_shingles"].to_numpy(), tile["label"].to_numpy()
+        first, second = [], []
+        for i in range(len(tile) - 1):
+            at = np.flatnonzero(group[i + 1 :] != group[i]) + i + 1
+            at = at[100 * np.minimum(n[at], n[i]) >= percent * np.maximum(n[at], n[i])]
+            at = at[(sig[at] == sig[i]).mean(axis=1) >= percent / 100 - MARGIN]
+            first.append(np.full(len(at), i))
+            second.append(at)
+        i, j = (np.concatenate([*x, np.empty(0, np.int64)]).astype(np.int64) for x in (first, second))
+        return pd.DataFrame({"key": tile["key"].iloc[0], "tile": tile["tile"].iloc[0], "a": ids[i], "b": ids[j],
+                             "group_a": group[i], "group_b": group[j]})
+
+    return _by_tile(pairs)
+
+
+def _joining_links(percent: int):
+    """Of a tile's close pairs, links that join two groups; the tile's rows are those pairs and the texts they need."""
+
+    def links(tile: pd.DataFrame) -> pd.DataFrame:
+        is_text = tile["id"].notna().to_numpy()
+        texts: dict[int, set] = {}  # several texts can share an id
+        for k, text in zip(tile["id"][is_text].astype("int64"), tile["text"][is_text]):
+            texts.setdefault(k, set()).add(text)
+        pairs = tile[~is_text]
+        joined: dict[int, int] = {}
+        sets: dict[int, list[np.ndarray]] = {}
+        found = []
+
+        def top(group: int) -> int:
+            while group in joined:
+                group = joined[group]
+            return group
+
+        for a, b, x, y in zip(*(pairs[c].astype("int64") for c in ("a", "b", "group_a", "group_b"))):
+            group, other = top(x), top(y)
+            if group != other:
+                for k in (a, b):
+                    if k not in sets:
+                        sets[k] = [x for x in map(shingle_set, texts[k]) if len(x)]
+                if any(linked(x, y, percent) for x in sets[a] for y in sets[b]):
+                    found.append((a, b))
+                    joined[other] = group
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return _by_tile(links)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     """``rows`` joined with ``groups``, which has one row per key and the number ``n`` of its rows.
 
@@ -254,10 +296,14 @@ def find_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", per
         .withColumn("slot", slot)
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
         .select("key", (F.least("slot", "other") * parts + F.greatest("slot", "other")).cast("long").alias("tile"), "id", "label")
-        .join(heads.select("id", "n_shingles", "sketch"), "id").join(texts, "id")
+        .join(heads.select("id", "n_shingles", "sketch"), "id")
         .repartition("key", "tile").sortWithinPartitions("key", "tile")
     )
-    more = cut(tiles.mapInPandas(_join_groups(percent), "a long, b long"))
+    close = cut(tiles.mapInPandas(_close_pairs(percent), "key long, tile long, a long, b long, group_a long, group_b long"))
+    wanted = close.select("key", "tile", F.explode(F.array("a", "b")).alias("id")).distinct().join(texts, "id")
+    more = cut(
+        close.unionByName(wanted, allowMissingColumns=True).repartition("key", "tile").sortWithinPartitions("key", "tile")
+        .mapInPandas(_joining_links(percent), "a long, b long"))
     if not more.isEmpty():
         labels = smallest_reachable(links.unionByName(more))
 
