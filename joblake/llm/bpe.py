@@ -35,6 +35,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from joblake.llm.common import return_memory
+
 BLOCK_CHARS = 16_000_000
 #: Letters and numbers of the characters whose class, lower case and composed form all Unicode versions agree on.
 LETTERS, NUMBERS = "a-zªµºß-öø-ÿœ", "0-9²³¹¼½¾"
@@ -130,6 +132,8 @@ def _to_blocks(block_chars: int, word_lists: bool):
             ids.append(batch.column(0)[done:])
         if counts:
             yield from rows(block, ids, counts, codes, words)
+        del ids, counts, codes, words
+        return_memory()
 
     return blocks
 
@@ -191,6 +195,8 @@ def _encode_words(json_text: str, rows_at_once: int = 500_000):
                 parts, rows = [], 0
         if parts:
             yield packed(parts)
+        del parts
+        return_memory()
 
     return encode
 
@@ -242,6 +248,8 @@ def _assemble(json_text: str):
                 pa.array(joined["tokens"][_ranges(starts[c], lengths[c])].astype(np.int32)))
             out.append(pa.RecordBatch.from_arrays(
                 [ids[first : first + 1000], tokens, decode(tokens, pieces)], ["id", "tokens", "decoded"]))
+        del joined, codes, lengths, starts
+        return_memory()
         return pa.Table.from_batches(out)
 
     return assemble

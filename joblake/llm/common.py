@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 from collections.abc import Iterator
 
@@ -35,6 +36,17 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, ASCII_UPPER, ASCII_UPPER.lower())
 
 
+def return_memory() -> None:
+    """Give this process's free memory back to the system: Python workers stay for later tasks, and would keep it.
+
+    Called at the end of tasks that hold much at once.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library only
+    if trim:
+        trim(0)
+
+
 def digest_lines(rows: DataFrame, key: str, order: str, line: str, separator: str) -> DataFrame:
     """``key, sha256`` of each key's lines in order, with the separator between them.
 

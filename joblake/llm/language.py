@@ -26,6 +26,8 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from joblake.llm.common import return_memory
+
 UNKNOWN = "und"
 DOCS_PER_LANGUAGE = 100
 PIECE_CHARS = 400
@@ -130,6 +132,7 @@ def classifier(dictionaries: dict[str, bytes], min_margin: float = MIN_MARGIN):
                     lang, score, margin = decide(sizes_by_language(t, compressors))
                     out.append((lang, score, margin < min_margin))
             yield pd.DataFrame(out, columns=["lang", "score", "rejected"])
+        return_memory()
 
     return F.pandas_udf(predict, "lang string, score double, rejected boolean")
 

@@ -40,7 +40,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from joblake.llm.common import cut
+from joblake.llm.common import cut, return_memory
 from joblake.llm.components import smallest_reachable
 
 WORDS = 5
@@ -141,6 +141,7 @@ def _sketch(percent: int):
                 docs.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
                 pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary()),
             ], ["id", "n_shingles", "set", "bands", "sketch"])
+        return_memory()
 
     return sketch
 
@@ -163,6 +164,7 @@ def _confirmed(percent: int):
                     known = {b: shingle_set(text_b)}
                 good.append(linked(shingle_set(text_a), known[b], percent))
             yield pairs.loc[np.array(good, bool), ["a", "b"]]
+        return_memory()
 
     return keep
 
@@ -196,6 +198,7 @@ def _by_tile(work):
             carried = rows.iloc[starts[-1] :]
         if carried is not None:
             yield work(carried)
+        return_memory()
 
     return tiles
 
