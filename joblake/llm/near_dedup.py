@@ -16,8 +16,8 @@ minimum of such slices.
    bucket's smallest class only, and the pairs are confirmed on the full sets.
 3. Buckets whose classes are still in different groups are compared in tiles of
    bounded size, by signatures alone.  Only texts of classes in different groups with
-   close signatures are fetched; they are confirmed on the full sets, and a tile
-   returns only links that join two groups.
+   close signatures are fetched, once per tile; they are confirmed on the full sets,
+   and a tile returns only links that join two groups.
 
 So a group of thousands of near copies costs one pair per copy, and no pair is
 left out for the size of its bucket.  The bands follow the threshold: two texts
@@ -203,53 +203,52 @@ def _by_tile(work):
     return tiles
 
 
-def _close_pairs(percent: int):
-    """Pairs of a tile that are in different groups and have close signatures, with their groups."""
+def _close(tile: pd.DataFrame, percent: int):
+    """For each row of a tile, the later ones with a close signature among those that ``groups`` tells apart."""
+    sig = np.frombuffer(b"".join(tile["sketch"]), np.uint8).reshape(len(tile), -1)
+    n = tile["n_shingles"].to_numpy()
 
-    def pairs(tile: pd.DataFrame) -> pd.DataFrame:
-        sig = np.frombuffer(b"".join(tile["sketch"]), np.uint8).reshape(len(tile), -1)
-        ids, n, group = tile["id"].to_numpy(), tile["n_shingles"].to_numpy(), tile["label"].to_numpy()
-        first, second = [], []
+    def after(i: int, groups: np.ndarray) -> np.ndarray:
+        at = np.flatnonzero(groups[i + 1 :] != groups[i]) + i + 1
+        at = at[100 * np.minimum(n[at], n[i]) >= percent * np.maximum(n[at], n[i])]
+        return at[(sig[at] == sig[i]).mean(axis=1) >= percent / 100 - MARGIN]
+
+    return after
+
+
+def _with_close_ones(percent: int):
+    """The rows of a tile that have a close signature in another group."""
+
+    def rows(tile: pd.DataFrame) -> pd.DataFrame:
+        after, group, kept = _close(tile, percent), tile["label"].to_numpy(), np.zeros(len(tile), bool)
         for i in range(len(tile) - 1):
-            at = np.flatnonzero(group[i + 1 :] != group[i]) + i + 1
-            at = at[100 * np.minimum(n[at], n[i]) >= percent * np.maximum(n[at], n[i])]
-            at = at[(sig[at] == sig[i]).mean(axis=1) >= percent / 100 - MARGIN]
-            first.append(np.full(len(at), i))
-            second.append(at)
-        i, j = (np.concatenate([*x, np.empty(0, np.int64)]).astype(np.int64) for x in (first, second))
-        return pd.DataFrame({"key": tile["key"].iloc[0], "tile": tile["tile"].iloc[0], "a": ids[i], "b": ids[j],
-                             "group_a": group[i], "group_b": group[j]})
+            at = after(i, group)
+            kept[at] = True
+            kept[i] |= len(at) > 0
+        return tile[kept]
 
-    return _by_tile(pairs)
+    return _by_tile(rows)
 
 
 def _joining_links(percent: int):
-    """Of a tile's close pairs, links that join two groups; the tile's rows are those pairs and the texts they need."""
+    """Links within a tile that join two groups; its rows have their texts."""
 
     def links(tile: pd.DataFrame) -> pd.DataFrame:
-        is_text = tile["id"].notna().to_numpy()
-        texts: dict[int, set] = {}  # several texts can share an id
-        for k, text in zip(tile["id"][is_text].astype("int64"), tile["text"][is_text]):
-            texts.setdefault(k, set()).add(text)
-        pairs = tile[~is_text]
-        joined: dict[int, int] = {}
-        sets: dict[int, list[np.ndarray]] = {}
+        after, ids, texts = _close(tile, percent), tile["id"].to_numpy(), tile["text"].to_numpy()
+        group = pd.factorize(tile["label"])[0]  # joined groups take one number
+        sets: dict[int, np.ndarray] = {}
         found = []
-
-        def top(group: int) -> int:
-            while group in joined:
-                group = joined[group]
-            return group
-
-        for a, b, x, y in zip(*(pairs[c].astype("int64") for c in ("a", "b", "group_a", "group_b"))):
-            group, other = top(x), top(y)
-            if group != other:
-                for k in (a, b):
-                    if k not in sets:
-                        sets[k] = [x for x in map(shingle_set, texts[k]) if len(x)]
-                if any(linked(x, y, percent) for x in sets[a] for y in sets[b]):
-                    found.append((a, b))
-                    joined[other] = group
+        for i in range(len(tile) - 1):
+            if (group == group[0]).all():
+                break
+            for j in after(i, group):
+                if group[i] != group[j]:
+                    for k in (i, j):
+                        if k not in sets:
+                            sets[k] = shingle_set(texts[k])
+                    if linked(sets[i], sets[j], percent):
+                        found.append((ids[i], ids[j]))
+                        group[group == group[j]] = group[i]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return _by_tile(links)
@@ -302,11 +301,9 @@ def find_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", per
         .join(heads.select("id", "n_shingles", "sketch"), "id")
         .repartition("key", "tile").sortWithinPartitions("key", "tile")
     )
-    close = cut(tiles.mapInPandas(_close_pairs(percent), "key long, tile long, a long, b long, group_a long, group_b long"))
-    wanted = close.select("key", "tile", F.explode(F.array("a", "b")).alias("id")).distinct().join(texts, "id")
+    close = cut(tiles.mapInPandas(_with_close_ones(percent), tiles.schema)).join(texts, "id")
     more = cut(
-        close.unionByName(wanted, allowMissingColumns=True).repartition("key", "tile").sortWithinPartitions("key", "tile")
-        .mapInPandas(_joining_links(percent), "a long, b long"))
+        close.repartition("key", "tile").sortWithinPartitions("key", "tile").mapInPandas(_joining_links(percent), "a long, b long"))
     if not more.isEmpty():
         labels = smallest_reachable(links.unionByName(more))
 
