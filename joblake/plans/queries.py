@@ -16,12 +16,14 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from joblake.operators import detail_table as DT
 from joblake.operators import limited as LM
 from joblake.operators import model_fit as MF
 from joblake.operators import nested as N
 from joblake.operators import progress as PR
 from joblake.operators import related as RE
 from joblake.operators import search as SE
+from joblake.operators import sightings as SI
 from joblake.operators import snapshots as SN
 from joblake.operators import sweep as S
 from joblake.operators import union as U
@@ -174,15 +176,19 @@ def category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.category_overlap(S.counted_hits(*_inputs(spark, data_dir)))
 
 
-def exclude_seen_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept postings of each sweep that no earlier snapshot had."""
+def exclude_seen_postings(spark: SparkSession, data_dir: str, sightings: str | None = None) -> DataFrame:
+    """Kept postings of each sweep that no earlier snapshot had.
+
+    ``sightings`` names a table kept by :mod:`joblake.operators.sightings`, which spares
+    reading the history; without one it is made from the snapshots.
+    """
     landed, runs, cats = _inputs(spark, data_dir)
     kept = S.sweep_categories(landed, runs, cats).join(runs.select("run_id", "crawl_date"), "run_id")
-    # Only each posting's first snapshot date matters, so the snapshot side is
-    # reduced to one row per uuid before it meets the kept rows.
-    first = TB.posting_snapshots(spark, data_dir).groupBy("uuid").agg(F.min("crawl_date").alias("_first"))
-    cond = (kept["uuid"] == first["uuid"]) & (first["_first"] < kept["crawl_date"])
-    return kept.join(first, cond, "left_anti").select("run_id", "uuid", "category")
+    if sightings:
+        first = spark.table(sightings)
+    else:
+        first = TB.posting_snapshots(spark, data_dir).groupBy("uuid").agg(F.min("crawl_date").alias("first_seen"))
+    return SI.unseen(kept, first).select("run_id", "uuid", "category")
 
 
 # --- landed responses ---------------------------------------------------------
@@ -324,10 +330,21 @@ def posting_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.posting_locations(S.sweep_kept(*_inputs(spark, data_dir)))
 
 
-def get_job_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detail record of the greatest detail uuid (a point lookup)."""
-    landed = TB.landed_responses(spark, data_dir)
-    return N.get_job_detail(landed, N.greatest_detail_uuid(landed))
+def get_job_detail(spark: SparkSession, data_dir: str, uuid: str | None = None, table: str | None = None) -> DataFrame:
+    """Detail record of one posting, by default the one with the greatest uuid (a point lookup).
+
+    ``table`` is the folder of a detail table kept by :mod:`joblake.operators.detail_table`;
+    without one it is written first, from the landed responses.
+    """
+    if table is None:
+        table = new_work_dir(spark, "details")
+        DT.append_details(P.conform_details(TB.landed_responses(spark, data_dir)), table)
+    if uuid is None:
+        uuid = spark.read.parquet(table).agg(F.max("uuid")).first()[0]
+    return DT.find_detail(spark, table, uuid).select(
+        "uuid", "title", F.col("numberOfVacancies").alias("number_of_vacancies"),
+        F.size("skills").alias("skill_count"), F.size("screeningQuestions").alias("question_count"),
+        F.char_length("description").alias("description_chars"))
 
 
 def detail_screening_questions(spark: SparkSession, data_dir: str) -> DataFrame:
