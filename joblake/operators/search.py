@@ -71,13 +71,13 @@ def search_jobs(snapshots: DataFrame, keywords: str | None = None, *, page: int
     if not sort_by_date:
         best = rows.groupBy("uuid").agg(F.max("score").alias("_score"))
         matches = matches.join(best, "uuid")
-        order = [F.col("_score").desc_nulls_last(), F.col("uuid").asc()]
+        keys = [("_score", True), ("uuid", False)]
     else:
-        order = [F.col("new_posting_date").desc_nulls_last(), F.col("uuid").asc()]
+        keys = [("new_posting_date", True), ("uuid", False)]
     hits = matches.filter("match_both")
     total = matches.select(F.count_if("match_both")).scalar()
     without = matches.select(F.count_if("match_keywords")).scalar()
-    paged = R.page_of(hits, order, page, limit, MAX_PAGE_SIZE)
+    paged = R.page_of(hits, keys, page, limit, MAX_PAGE_SIZE)
     return paged.select(
         "rank", "uuid", "new_posting_date",
         total.cast("bigint").alias("total"), without.cast("bigint").alias("count_without_filters"),
@@ -146,12 +146,10 @@ def name_match(text: str | None) -> Column:
     return F.coalesce(F.lower("name").contains(text.lower()), F.lit(False))
 
 
-def company_order(order_by: str = "uen", direction: str = "asc") -> list[Column]:
+def company_order(order_by: str = "uen", direction: str = "asc") -> list[R.Key]:
     if direction not in ("asc", "desc"):
         raise ValueError("direction must be 'asc' or 'desc'")
-    c = F.col(order_by)
-    first = c.asc_nulls_last() if direction == "asc" else c.desc_nulls_last()
-    return [first, F.col("uen").asc()]
+    return [(order_by, direction == "desc"), ("uen", False)]
 
 
 def responsive_uens(snapshots: DataFrame, landed: DataFrame | None = None) -> DataFrame:
@@ -191,7 +189,7 @@ def search_companies(registry: DataFrame, name: str = "", *, page: int = 0, limi
 
 def sort_companies(registry: DataFrame, order_by: str = "employee_count", direction: str = "desc") -> DataFrame:
     """Every registry company with its 1-based rank in the chosen order."""
-    ranked = R.global_rank(registry, company_order(order_by, direction))
+    ranked = R.global_rank(registry, R.ordered(company_order(order_by, direction)))
     return ranked.select("uen", "rank", order_by) if order_by != "uen" else ranked.select("uen", "rank")
 
 
