@@ -66,7 +66,12 @@ def search_jobs(snapshots: DataFrame, keywords: str | None = None, *, page: int
     Sorted newest first (``sort_by_date``) or by highest stored score, nulls
     last, then by uuid.
     """
-    rows = SN.latest_rows(snapshots)
+    return search_rows(SN.latest_rows(snapshots), keywords, page=page, limit=limit, categories=categories, sort_by_date=sort_by_date)
+
+
+def search_rows(rows: DataFrame, keywords: str | None = None, *, page: int = 0, limit: int = 100,
+                categories: list[str] | None = None, sort_by_date: bool = True) -> DataFrame:
+    """:func:`search_jobs` over the rows of one date, or those of them that an index finds."""
     matches = search_matches(rows, keywords, categories)
     if not sort_by_date:
         best = rows.groupBy("uuid").agg(F.max("score").alias("_score"))

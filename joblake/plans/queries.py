@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from joblake.operators import detail_table as DT
+from joblake.operators import keyword_index as KI
 from joblake.operators import limited as LM
 from joblake.operators import model_fit as MF
 from joblake.operators import nested as N
@@ -420,6 +421,21 @@ def search_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def search_jobs_by_index(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
+    """The search of :func:`search_jobs`, served from a keyword index.
+
+    ``index`` is a folder written by :func:`joblake.operators.keyword_index.write_index`, best once
+    per snapshot date; without one it is written first, from the latest date.
+    """
+    if index is None:
+        index = new_work_dir(spark, "keyword-index")
+        KI.write_index(SN.latest_rows(TB.posting_snapshots(spark, data_dir)), index)
+    return SE.search_rows(
+        KI.candidates(spark, index, "senior data"), "senior data", page=0, limit=100,
+        categories=["Data / Operations", "Records / Systems"], sort_by_date=True,
+    )
+
+
 def rank_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every latest posting ranked newest first."""
     return SE.rank_postings(TB.posting_snapshots(spark, data_dir))
