@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import random
 import unicodedata
 
 import numpy as np
@@ -207,6 +208,28 @@ def test_follow_next_links_walks_chains(spark):
     assert got == {("A", 0, 0), ("A", 1, 1), ("A", 2, 2), ("C", 0, 0)}
 
 
+def test_chains_equal_a_plain_walk(spark):
+    rng = random.Random(4)
+    rows = []
+    for listing in range(60):  # mostly page after page, with jumps back, ahead and out of the listing
+        pages = [p for p in range(rng.choice([1, 5, 40])) if rng.random() > 0.03]
+        odd = rng.choice([0, 0.1, 1])
+        rows += [(f"l{listing}" if listing else None, p, rng.choice([None, *range(45)]) if rng.random() < odd else p + 1) for p in pages]
+    rows += [("long", p, 7 * p % 211) if p else ("long", 0, 3) for p in range(211)]  # one jump after another
+    want = set()
+    for name in {r[0] for r in rows}:
+        onward = {p: to for n, p, to in rows if n == name}
+        page, seen = 0, []
+        while page in onward and page not in seen:
+            want.add((name, page, len(seen)))
+            seen.append(page)
+            page = onward[page]
+    pointers = spark.createDataFrame(rows, "name string, page int, next_page int").selectExpr("struct(name) as listing", "page", "next_page")
+    got = [tuple(r) for r in N.walk_chains(pointers).select("listing.name", "page", "hop").collect()]
+    assert len(got) == len(want) and set(got) == want
+    assert N.walk_chains(pointers.limit(0)).count() == 0
+
+
 def test_extract_links_owners(spark):
     # Company and detail bodies below are made up for the test.
     from helpers import landed, row
