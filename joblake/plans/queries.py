@@ -28,6 +28,7 @@ from joblake.operators import sightings as SI
 from joblake.operators import snapshots as SN
 from joblake.operators import sweep as S
 from joblake.operators import union as U
+from joblake.operators import vacancies as VA
 from joblake.plans import snapshot_job as SJ
 from joblake.session import new_work_dir, stage
 from joblake.sources import landed as L
@@ -563,6 +564,22 @@ def publish_snapshot_date(spark: SparkSession, data_dir: str, date: dt.date | No
     return SJ.read_snapshot(spark, jobs).select("crawl_date", "uuid", "title", "delete_date")
 
 
+def public_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The snapshot history as it may be published, with full records by date in the new folder ``output``."""
+    out = output or new_work_dir(spark, "public_snapshots")
+    SJ.write_snapshot(SJ.without_extras(SN.public_snapshots(TB.posting_snapshots(spark, data_dir))), out)
+    return SJ.read_snapshot(spark, out).select(
+        "crawl_date", "uuid", "title", F.col("postedCompany.name").alias("posted_company"),
+        F.col("hiringCompany.uen").alias("hiring_uen"), F.col("hiringCompany.name").alias("hiring_company"),
+        F.col("salary.minimum").cast("bigint").alias("salary_minimum"), F.col("salary.maximum").cast("bigint").alias("salary_maximum"),
+    )
+
+
+def vacancies_from_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverts posted again under new ids, grouped into the vacancies they stand for."""
+    return VA.vacancies_from_reposts(TB.posting_snapshots(spark, data_dir))
+
+
 def observe_counts(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
     """Requests and successes per run and endpoint; ``observation`` reports the landed attempts read.
 
