@@ -1,4 +1,4 @@
-"""What several operators share: reading tables, cutting lineage, text helpers."""
+"""What several operators share: reading tables, text helpers."""
 
 from __future__ import annotations
 
@@ -10,8 +10,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joblake.session import work_root
-
 ASCII_SPACES = " \t\n\x0b\f\r"
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -21,12 +19,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def cut(df: DataFrame) -> DataFrame:
-    """``df`` computed once into the shared checkpoint folder; its lineage ends there."""
-    work_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 

@@ -25,7 +25,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from joblake.llm.common import cut, text_or_empty
+from joblake.llm.common import text_or_empty
+from joblake.session import cut
 
 #: Patterns whose possessive quantifiers and left boundaries keep the search linear in long runs.
 EMAIL = (r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")

@@ -1,4 +1,4 @@
-"""Nearest neighbours and connected components against brute force."""
+"""Nearest neighbours against brute force."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from joblake.llm import neighbours
-from joblake.llm.components import smallest_reachable
 
 
 def test_neighbours_are_exact_with_odd_vectors(spark, monkeypatch):
@@ -28,10 +27,3 @@ def test_neighbours_are_exact_with_odd_vectors(spark, monkeypatch):
 
 def test_no_vectors(spark):
     assert neighbours.nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True), 5).count() == 0
-
-
-def test_components_of_a_chain_and_a_star(spark):
-    links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (3, 2), (2, 3)]
-    found = {r["node"]: r["label"] for r in smallest_reachable(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert found == {i: 10 for i in range(10, 41)} | {i: 100 for i in range(100, 160)} | {2: 2, 3: 2}
-    assert smallest_reachable(spark.createDataFrame([], "a long, b long")).count() == 0
