@@ -71,6 +71,20 @@ def test_probabilities_after_a_context_add_up_to_one(spark):
         assert sum(p[len(before) + 1 :: len(before) + 2]) == pytest.approx(1, abs=0.15)
 
 
+def test_rare_sequences_count_in_a_large_corpus(spark):
+    """A text learned once among 1,200,000 other tokens is far more probable than its words in another order."""
+    rng = random.Random(6)
+    words = [f"w{rng.randrange(1000)}" for _ in range(40)]
+    shuffled = rng.sample(words, len(words))
+    fill = spark.range(30_000).selectExpr("concat_ws(' ', transform(sequence(1, 39), i -> concat('w', abs(hash(id, i)) % 1000))) AS text")
+    model = lm_scoring.fit(fill.union(spark.createDataFrame([(" ".join(words),)], "text string")))
+    assert lm_scoring.SHARE * model.n_tokens > 1
+    asked = spark.createDataFrame([("learned", " ".join(words)), ("other", " ".join(shuffled))], "doc_id string, text string")
+    scores = {r["id"]: r for r in lm_scoring.score(asked, model).collect()}
+    assert scores["learned"]["base_score"] == pytest.approx(scores["other"]["base_score"])
+    assert scores["learned"]["score"] > 0.7 * scores["other"]["score"]
+
+
 def test_filter_returns_counts_down_to_their_level():
     keys = np.arange(1, 20_001, dtype=np.uint64) * np.uint64(77)
     counts = np.random.default_rng(5).zipf(1.5, 20_000).clip(1, 10**6) * 3
