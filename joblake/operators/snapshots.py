@@ -26,6 +26,7 @@ from pyspark.sql.functions import pandas_udf
 from joblake.functions import models as M
 
 TOP_COMPANIES = 10
+SLOTS = 2**25
 
 
 def winner_order() -> list[Column]:
@@ -81,6 +82,21 @@ def presence(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("crawl_date", "uuid").distinct()
 
 
+def join_few(rows: DataFrame, few: DataFrame, on: list[str]) -> DataFrame:
+    """Left join of full records with ``few``, in which keys are distinct; moves only records that may have a partner.
+
+    Every task gets one bit per hash slot of a key, ``SLOTS`` bits at most, and passes on records whose slot is empty.
+    """
+    slot = F.pmod(F.xxhash64(*on), F.lit(SLOTS))
+    bits = few.select(slot.alias("_slot")).groupBy(F.shiftright("_slot", 6).alias("_word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(_slot % 64)))").alias("_bits"))
+    marked = rows.withColumn("_word", F.shiftright(slot, 6)).join(F.broadcast(bits), "_word", "left")
+    may = F.coalesce(F.getbit("_bits", (slot % 64).cast("int")) == 1, F.lit(False))
+    added = [F.lit(None).cast(f.dataType).alias(f.name) for f in few.schema if f.name not in on]
+    alone = marked.filter(~may).select(*rows.columns, *added)
+    return marked.filter(may).select(rows.columns).join(few, on, "left").unionByName(alone)
+
+
 def snapshot_delete_dates(snapshots: DataFrame) -> DataFrame:
     """Per ``(crawl_date, uuid)``: the next snapshot date when the posting is gone there."""
     pairs = presence(snapshots)

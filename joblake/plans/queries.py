@@ -462,8 +462,8 @@ def snapshot_delete_dates(spark: SparkSession, data_dir: str, output: str | None
     snaps = TB.posting_snapshots(spark, data_dir)
     deletes = stage(SN.snapshot_delete_dates(snaps), "delete_dates")
     gone = deletes.filter(F.col("delete_date").isNotNull())
-    affected = snaps.join(gone.select("crawl_date").distinct(), "crawl_date", "left_semi")
-    dated = affected.drop("delete_date").join(gone, ["crawl_date", "uuid"], "left")
+    affected = snaps.join(F.broadcast(gone.select("crawl_date").distinct()), "crawl_date", "left_semi")
+    dated = SN.join_few(affected.drop("delete_date"), gone, ["crawl_date", "uuid"])
     SJ.write_snapshot(SJ.without_extras(dated), output or new_work_dir(spark, "snapshot_delete_dates"))
     return deletes
 

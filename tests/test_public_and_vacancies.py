@@ -32,6 +32,15 @@ def test_hidden_values_are_null_on_every_date(spark):
     assert sorted(SN.public_snapshots(public).collect(), key=repr) == sorted(public.collect(), key=repr)
 
 
+def test_few_partners_are_joined_as_in_a_left_join(spark):
+    rows = spark.range(20_000).selectExpr("CAST(id % 9000 AS string) AS uuid", "id", "repeat(uuid(), 20) AS record").localCheckpoint()
+    few = spark.range(0, 9000, 900).selectExpr("CAST(id AS string) AS uuid", "id AS found").localCheckpoint()
+    joined = SN.join_few(rows.union(rows.limit(1).selectExpr("NULL", "-1", "record")), few, ["uuid"])
+    got = {(r["id"], r["uuid"], r["found"]) for r in joined.collect()}
+    assert joined.count() == 20_001
+    assert got == {(i, str(i % 9000), i % 9000 if i % 900 == 0 else None) for i in range(20_000)} | {(-1, None, None)}
+
+
 def test_vacancies_equal_a_plain_search(spark):
     rng = random.Random(3)
     rows = []
