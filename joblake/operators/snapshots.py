@@ -354,11 +354,11 @@ def public_snapshots(snapshots: DataFrame) -> DataFrame:
 
     A posting that hides one on any date, in any copy, has it null in all its rows, so that no other date
     gives it away.  Everything else stays, repeated rows too; preparing the result again changes nothing.
-    Only the postings that hide something are joined.
+    Only records of postings that hide something are moved.
     """
     hidden = {"salary": "metadata.isHideSalary", "hiringCompany": "metadata.isHideHiringEmployerName"}
-    asks = snapshots.filter(" or ".join(hidden.values())).groupBy(F.col("uuid").alias("_uuid")).agg(
+    asks = snapshots.filter(" or ".join(hidden.values())).groupBy("uuid").agg(
         *[F.coalesce(F.bool_or(flag), F.lit(False)).alias(f"_{name}") for name, flag in hidden.items()])
-    joined = snapshots.join(asks, F.col("uuid") == F.col("_uuid"), "left")
+    joined = join_few(snapshots, asks, ["uuid"])
     shown = {name: F.when(~F.coalesce(f"_{name}", F.lit(False)), F.col(name)) for name in hidden}
     return joined.withColumns(shown).select(snapshots.columns)

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 from helpers import metadata, snapshot
+from pyspark.sql import functions as F
 
 from joblake.operators import snapshots as SN
 from joblake.operators import vacancies as VA
@@ -41,6 +42,21 @@ def test_few_partners_are_joined_as_in_a_left_join(spark):
     assert got == {(i, str(i % 9000), i % 9000 if i % 900 == 0 else None) for i in range(20_000)} | {(-1, None, None)}
 
 
+def test_only_records_of_hiding_postings_move(spark):
+    flags = metadata("2026-02-01")
+    rows = snapshot(spark, [{"uuid": str(i), "crawl_date": dt.date(2026, 2, 1), "metadata": flags | {"isHideSalary": i % 10 == 0}} for i in range(400)])
+    rows = rows.repartition(4).withColumn("title", F.spark_partition_id().cast("string")).localCheckpoint()
+    limits = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    try:
+        for limit in limits:
+            spark.conf.set(limit, -1)  # as if the postings were too many for a broadcast
+        shown = SN.public_snapshots(rows).filter("NOT metadata.isHideSalary").groupBy(F.spark_partition_id()).agg(F.count_distinct("title")).collect()
+    finally:
+        for limit in limits:
+            spark.conf.unset(limit)
+    assert [origins for _, origins in shown] == [1] * 4
+
+
 def test_vacancies_equal_a_plain_search(spark):
     rng = random.Random(3)
     rows = []
