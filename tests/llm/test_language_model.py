@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from joblake.llm import lm_scoring
 from joblake.llm.queries import language_model_scores
@@ -85,6 +86,30 @@ def test_rare_sequences_count_in_a_large_corpus(spark):
     assert scores["learned"]["score"] > 0.7 * scores["other"]["score"]
 
 
+def test_texts_that_were_learned_are_read_once_to_score_them(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def reading(text):
+        read.add(1)
+        return text
+
+    texts = [*TEXTS, *TEXTS[:20]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(3).withColumn("text", reading("text"))
+    learned = F.when(F.col("doc_id") != 9, F.col("doc_id") % 7 != 2)  # null counts as not learned
+    model = lm_scoring.fit(docs.filter(learned))
+    before = read.value
+    got = lm_scoring.score(docs, model, learned=learned).collect()
+    assert read.value - before == len(texts)
+    assert sorted(got) == sorted(lm_scoring.score(docs, model).collect())
+
+
+def test_query_sends_every_document_once(spark, tmp_path, capsys):
+    spark.createDataFrame(list(enumerate(TEXTS)), "doc_id int, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    language_model_scores(spark, str(tmp_path)).explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 1
+
+
 def test_filter_returns_counts_down_to_their_level():
     keys = np.arange(1, 20_001, dtype=np.uint64) * np.uint64(77)
     counts = np.random.default_rng(5).zipf(1.5, 20_000).clip(1, 10**6) * 3
